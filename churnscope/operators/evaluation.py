@@ -30,11 +30,11 @@ def curve_metrics(curve: DataFrame) -> DataFrame:
     p, n = F.col("P").cast("double"), F.col("N").cast("double")
     neg_below = F.col("N") - F.col("cum_neg")
     auc_term = F.col("pos") * (neg_below + 0.5 * F.col("neg"))
-    ap_term = F.col("pos") / F.col("P") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
+    ap_term = F.try_divide(F.col("pos"), F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
     ks_term = F.abs(F.col("cum_pos") / F.greatest(p, F.lit(1.0)) - F.col("cum_neg") / F.greatest(n, F.lit(1.0)))
     both = (F.first("P") > 0) & (F.first("N") > 0)
     return c.agg(
-        F.when(both, F.sum(auc_term) / (F.first(p) * F.first(n))).alias("roc_auc"),
+        F.when(both, F.try_divide(F.sum(auc_term), F.first(p) * F.first(n))).alias("roc_auc"),
         F.when(both, F.sum(ap_term)).alias("pr_auc"),
         F.coalesce(F.max(ks_term), F.lit(0.0)).alias("ks"),
     )
