@@ -72,8 +72,8 @@ def psi_table(pop: DataFrame, cuts: DataFrame) -> DataFrame:
     )
     shares = counts.join(totals, "feature").select(
         "feature",
-        F.greatest(F.col("nb") / F.col("n_baseline"), F.lit(SHARE_FLOOR)).alias("r"),
-        F.greatest(F.col("nc") / F.col("n_current"), F.lit(SHARE_FLOOR)).alias("c"),
+        F.greatest(F.try_divide(F.col("nb"), F.col("n_baseline")), F.lit(SHARE_FLOOR)).alias("r"),
+        F.greatest(F.try_divide(F.col("nc"), F.col("n_current")), F.lit(SHARE_FLOOR)).alias("c"),
     )
     return shares.groupBy("feature").agg(
         F.sum((F.col("c") - F.col("r")) * F.log(F.col("c") / F.col("r"))).alias("psi_raw")
@@ -141,8 +141,8 @@ def feature_drift_tests(
         "feature",
         "value",
         "g",
-        ((F.col("gb") - F.col("ob")) / F.col("nb")).alias("fb"),
-        ((F.col("gc") - F.col("oc")) / F.col("nc")).alias("fc"),
+        F.try_divide(F.col("gb") - F.col("ob"), F.col("nb")).alias("fb"),
+        F.try_divide(F.col("gc") - F.col("oc"), F.col("nc")).alias("fc"),
         "nb",
         "nc",
         "sd",
