@@ -32,7 +32,10 @@ def drift_populations(training: DataFrame, health: DataFrame, features: list[str
         return df.select("account_id", F.inline(pairs)).select(F.lit(side).alias("side"), "account_id", "feature", "value")
 
     both = longify(training, "baseline").unionByName(longify(current, "current"))
-    return both.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    # every statistic reads this table several times; keep it instead of
+    # re-deriving both marts from the raw tables for each pass (recomputed
+    # from lineage if an executor holding it is lost)
+    return both.where(F.col("value").isNotNull() & ~F.isnan("value")).persist()
 
 
 def _cuts_from_quantiles(qs) -> F.Column:

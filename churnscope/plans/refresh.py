@@ -132,9 +132,12 @@ def build_marts(spark: SparkSession, data_dir: str, out_dir: str, report_date: s
     written: dict[str, DataFrame] = {}
     for name, df in model_tables(wh, report_date).items():
         path = f"{out_dir}/{name}.parquet"
-        writer = df.write.mode("overwrite")
         if name in PARTITIONING:
-            writer = writer.partitionBy(*PARTITIONING[name])
+            # cluster rows by partition value first: one file per date, not one per task and date
+            keys = PARTITIONING[name]
+            writer = df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         written[name] = spark.read.parquet(path)
     return quality.run_checks(spark, written, MODEL_SUITE)
