@@ -19,7 +19,7 @@ from churnscope.operators.marts import REPORT_DATE
 from churnscope.session import checkpoint_root, run_folder
 from churnscope.sources.tables import Warehouse
 
-_TRAINED: dict[tuple[str, str], dict] = {}
+_TRAINED: dict[tuple, dict] = {}
 
 
 def training_frame(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE):
@@ -59,7 +59,7 @@ def train_churn_model(
     trees: int = 300,
 ) -> dict:
     """Fit both candidates, pick the higher holdout PR-AUC (ties to logistic), save the champion."""
-    key = (data_dir, report_date, trees)
+    key = (spark.sparkContext.applicationId, data_dir, report_date, trees)
     if key in _TRAINED:
         return _TRAINED[key]
     train, holdout, spec = _split(spark, data_dir, report_date)
