@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.decontamination import leaks, learn_benchmark
+from churnscope.llm.language_id import identify, learn_languages
+from churnscope.llm.language_model import score_texts
 from churnscope.llm.near_duplicates import near_duplicate_groups
 from churnscope.llm.packing import pack_documents
 from churnscope.llm.similar_vectors import similar_vector_groups
@@ -49,3 +52,32 @@ def token_counts_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def similar_vectors_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Group embeddings with a cosine similarity of at least 0.9."""
     return similar_vector_groups(Warehouse(spark, warehouse_dir).table("embeddings"))
+
+
+def in_fold(column: str, folds: int, fold: int) -> Column:
+    """Whether a row's id falls into a fold, by the checksum of the id as text."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def languages_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Predict each document's language; a quarter of the documents is held out from learning."""
+    docs = Warehouse(spark, warehouse_dir).table("documents")
+    held_out = in_fold("doc_id", 4, 2)
+    prototypes = learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), prototypes).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_leaks_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, with the share of its words that is there."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    docs = warehouse.table("documents")
+    known = learn_benchmark(docs, warehouse.table("benchmark"))
+    found = docs.select("doc_id", F.explode(leaks(F.col("text"), known)).alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.share", "leak.word")
+
+
+def language_model_scores_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Log probability of each document; a tenth of the documents is held out from learning."""
+    docs = Warehouse(spark, warehouse_dir).table("documents")
+    return score_texts(docs, in_fold("doc_id", 10, 0), default_tokenizer())
