@@ -201,16 +201,28 @@ def target_drift(training: DataFrame, health: DataFrame, predictions: DataFrame,
     )
 
 
-def drift_summary(training: DataFrame, health: DataFrame, predictions: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Sizes, baseline churn rate and the current share scoring at least the threshold (unscored = 0)."""
+def drift_summary(
+    training: DataFrame, health: DataFrame, predictions: DataFrame, now: str = "2026-06-01 00:00:00", threshold: float = 0.5
+) -> DataFrame:
+    """One row: sizes of both populations, baseline churn rate, current share scoring at least the threshold.
+
+    Unscored accounts count as below. The current share is NULL without any
+    predictions or current accounts.
+    """
     base = training.agg(
         F.count(F.lit(1)).alias("n_baseline"), F.avg(F.col("is_churned").cast("double")).alias("baseline_churn_rate")
     )
     cur = current_scores(health, predictions).agg(
-        F.count(F.lit(1)).alias("n_current"),
-        F.coalesce(F.avg((F.col("p") >= threshold).cast("double")), F.lit(0.0)).alias("current_high_risk_share"),
+        F.count(F.lit(1)).alias("n_current"), F.avg((F.col("p") >= threshold).cast("double")).alias("share")
+    )
+    has_predictions = predictions.agg(F.count(F.lit(1)) > 0).scalar()
+    return attach_row(base, cur).select(
+        F.to_date(ts(now)).alias("as_of"),
+        "n_baseline",
+        "n_current",
+        "baseline_churn_rate",
+        F.when(has_predictions, F.col("share")).alias("current_churn_rate"),
     )
-    return attach_row(base, cur)
 
 
 def drift_status(report: DataFrame, threshold: float = 0.2, watch_ratio: float = 0.6) -> DataFrame:

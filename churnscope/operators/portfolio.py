@@ -45,8 +45,13 @@ DRIVER_LIST = T.ArrayType(DRIVER_ITEM)
 
 
 def parse_drivers(col: str = "top_drivers"):
-    """Stored driver JSON as an array of structs; NULL for NULL, invalid JSON or a non-list."""
-    return F.from_json(F.col(col), DRIVER_LIST, {"mode": "PERMISSIVE"})
+    """Stored driver JSON as an array of structs; NULL for NULL, invalid JSON or a non-list.
+
+    Parsed as the value of an object's only field: there a single driver does not
+    pass for a list, and text after the list makes the whole invalid.
+    """
+    wrapped = F.concat(F.lit('{"drivers":'), F.col(col), F.lit("}"))
+    return F.from_json(wrapped, T.StructType([T.StructField("drivers", DRIVER_LIST)]), {"mode": "PERMISSIVE"})["drivers"]
 
 
 def account_risk(health: DataFrame, predictions: DataFrame, now: str = "2026-06-01 00:00:00") -> DataFrame:
@@ -57,7 +62,7 @@ def account_risk(health: DataFrame, predictions: DataFrame, now: str = "2026-06-
     scored = F.col("churn_risk_score").isNotNull()
     days_inactive = F.when(
         F.col("last_event_ts").isNull(), F.lit(60)
-    ).otherwise(F.floor((F.unix_micros(ts(now)) - F.unix_micros("last_event_ts")) / F.lit(86_400_000_000)))
+    ).otherwise((F.unix_micros(ts(now)) - F.unix_micros("last_event_ts")) / F.lit(86_400_000_000))
     return joined.select(
         "account_id",
         "company_name",

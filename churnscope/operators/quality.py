@@ -127,7 +127,9 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
             if check.kind == "unique_combination":
                 results.append(_unique_combination(check, df, i))
                 continue
-            by_table.setdefault(check.table, []).append((i, check, _exprs(check, df)))
+            exprs = _exprs(check, df)
+            df.agg(*exprs)  # an unknown column or a broken predicate fails here, alone
+            by_table.setdefault(check.table, []).append((i, check, exprs))
         except Exception:
             failed_rows.append((i, check.table, check.kind, check.column, False, None, None))
     for table, items in by_table.items():
@@ -264,7 +266,7 @@ def quality_scorecard(results: DataFrame) -> DataFrame:
 
 def suite_totals(results: DataFrame) -> DataFrame:
     return results.agg(
-        F.count(F.lit(1)).alias("checks"),
+        F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("success")).alias("passed"),
         F.count_if(~F.coalesce(F.col("success"), F.lit(False))).alias("failed"),
     )

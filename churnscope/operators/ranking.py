@@ -6,6 +6,10 @@ balanced boundaries; a unique tie-breaker column keeps a hot score value from
 collapsing into one partition), numbered or summed inside each partition, and
 shifted by the totals of all earlier partitions. The per-partition totals have
 one row per partition, so they are broadcast.
+
+Spark draws the boundaries from a sample, anew for every shuffle. The numbered
+rows and the totals must agree on them, so the partitioned rows are written once
+and both are read from there.
 """
 
 from __future__ import annotations
@@ -14,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnscope.sources.tables import stored
+
 _PART = "_range_part"
 
 
 def _partitioned(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    return stored(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()), "ranges")
 
 
 def running_totals(

@@ -147,7 +147,7 @@ risk AS (
          CASE WHEN p.churn_risk_score IS NOT NULL THEN p.churn_risk_tier ELSE 'low' END AS risk_tier,
          CAST(round(s.rule_based_health_score, 0) AS INTEGER) AS health_score,
          CASE WHEN s.last_event_ts IS NULL THEN 60
-              ELSE CAST(floor((epoch_us({T}) - epoch_us(CAST(s.last_event_ts AS TIMESTAMPTZ))) / 86400000000.0) AS INTEGER)
+              ELSE CAST(trunc((epoch_us({T}) - epoch_us(CAST(s.last_event_ts AS TIMESTAMPTZ))) / 86400000000.0) AS INTEGER)
          END AS days_inactive,
          s.invoices_overdue_count AS overdue_invoices, p.top_drivers
   FROM scored s LEFT JOIN churn_predictions p USING (account_id)

@@ -96,9 +96,10 @@ def top_movements(movements: DataFrame, accounts: DataFrame, k: int = 10) -> Dat
 
 
 def latest_mrr(monthly: DataFrame) -> DataFrame:
-    """Total MRR in the last month present."""
+    """The last month present and its total MRR, as one row (NULLs without any month)."""
     latest = monthly.agg(F.max("month_start")).scalar()
-    return monthly.where(F.col("month_start") == latest).agg(F.sum("mrr").alias("total_mrr"))
+    in_latest = monthly.where(F.col("month_start") == latest)
+    return in_latest.agg(F.max("month_start").alias("month_start"), F.sum("mrr").cast("decimal(22,2)").alias("total_mrr"))
 
 
 def mrr_trend(monthly: DataFrame, now: str = "2026-06-01 00:00:00", months: int = 12) -> DataFrame:

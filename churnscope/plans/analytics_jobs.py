@@ -114,6 +114,11 @@ def run_raw_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE)
 
 
+def suite_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw-table checks passed and failed."""
+    return quality.suite_totals(run_raw_quality_suite_job(spark, data_dir))
+
+
 def quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_scorecard(run_raw_quality_suite_job(spark, data_dir))
 
@@ -149,6 +154,12 @@ def drift_report_job(spark: SparkSession, data_dir: str, approximate: bool = Fal
     return drift.drift_report(_training(wh), _health(wh), approximate=approximate)
 
 
+def drift_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and churn rates of the training population and today's active accounts."""
+    wh = Warehouse(spark, data_dir)
+    return drift.drift_summary(_training(wh), _health(wh), wh.predictions)
+
+
 def approx_psi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_report_job(spark, data_dir, approximate=True)
 

@@ -121,6 +121,11 @@ def top_movements_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return revenue.top_movements(mrr_movements_job(spark, data_dir), Warehouse(spark, data_dir).accounts, k)
 
 
+def latest_mrr_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest month and its total MRR."""
+    return revenue.latest_mrr(mrr_monthly_job(spark, data_dir))
+
+
 def mrr_trend_job(spark: SparkSession, data_dir: str, now: str = REPORT_DATE, months: int = 12) -> DataFrame:
     return revenue.mrr_trend(mrr_monthly_job(spark, data_dir), now, months)
 

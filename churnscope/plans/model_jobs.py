@@ -3,14 +3,18 @@
 Training reads the point-in-time training mart, encodes it, splits it with a
 seeded stratified split, fits both candidates, evaluates them on the holdout,
 and saves the champion bundle. A trained bundle is kept per (warehouse, report
-date) within the process so that scoring and explanation jobs reuse it.
+date) within the process so that scoring and explanation jobs reuse it; jobs in
+other processes find the latest saved champion through a record beside it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import to_datetime
@@ -65,7 +69,7 @@ def train_churn_model(
     train, holdout, spec = _split(spark, data_dir, report_date)
     n_features = len(spec.names)
     version = models.model_version(to_datetime(report_date).date())
-    base_rate = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
+    base_rate = train.union(holdout).agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
     trained_at = to_datetime(report_date).isoformat()
 
     logistic = models.train_logistic(train, n_features)
@@ -112,10 +116,37 @@ def train_churn_model(
         "train": train,
         "holdout": holdout,
     }
+    saved_at = dt.datetime.now(dt.timezone.utc).isoformat()
+    record = spark.createDataFrame([(saved_at, path)], "saved_at string, path string")
+    record.coalesce(1).write.mode("append").parquet(_champion_record(spark, data_dir, report_date))
     _TRAINED[key] = result
     return result
 
 
+def _champion_record(spark: SparkSession, data_dir: str, report_date: str) -> str:
+    name = hashlib.sha256(f"{data_dir.rstrip('/')}|{report_date}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/churnscope/champions/{name}"
+
+
+def saved_champion(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE, trees: int = 300) -> dict:
+    """The champion saved last for a warehouse, read from storage; trained first if there is none."""
+    record = _champion_record(spark, data_dir, report_date)
+    try:
+        path = spark.read.parquet(record).orderBy(F.desc("saved_at")).first()["path"]
+    except AnalysisException:  # nothing saved yet
+        path = train_churn_model(spark, data_dir, report_date, trees=trees)["path"]
+    bundle = models.load_bundle(spark, path)
+    leaves = None
+    if bundle.boosted is not None:
+        leaves = explain.tree_leaves(explain.read_tree_nodes(spark, f"{path}/model"), list(bundle.boosted.treeWeights))
+    return {"path": path, "bundle": bundle, "boosted_leaves": leaves}
+
+
+def model_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, version, training date, features and base rate of the saved champion."""
+    return models.model_info(spark, saved_champion(spark, data_dir)["bundle"])
+
+
 def champion_leaves(trained: dict):
     return trained["boosted_leaves"] if trained["bundle"].boosted is not None else None
 
@@ -165,7 +196,8 @@ def score_portfolio_job(spark: SparkSession, data_dir: str, report_date: str = R
     trained = train_churn_model(spark, data_dir, report_date)
     wh = Warehouse(spark, data_dir)
     health = marts.account_health(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
-    return scoring.score_portfolio(spark, health, trained["bundle"], report_date, champion_leaves(trained))
+    run_time = dt.datetime.now(dt.timezone.utc).isoformat()
+    return scoring.score_portfolio(spark, health, trained["bundle"], run_time, champion_leaves(trained))
 
 
 def validate_scoring_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import drift, marts, quality, scoring, staging
 from churnscope.operators.marts import REPORT_DATE
 from churnscope.operators.quality import Check
-from churnscope.plans.model_jobs import champion_leaves, train_churn_model
+from churnscope.plans.model_jobs import champion_leaves, saved_champion, train_churn_model
 from churnscope.schemas import CHANNELS, EVENT_TYPES, INVOICE_STATUSES, PLANS, PRIORITIES
 from churnscope.session import run_folder
 from churnscope.sources.predictions import upsert_predictions, write_version
@@ -220,7 +220,7 @@ def rescore_and_drift(
     """Score with the saved champion (trained first if none exists), upsert, recompute drift."""
     out_dir = out_dir or run_folder(spark, "rescore")
     steps: list[tuple[str, str, str]] = []
-    trained = train_churn_model(spark, data_dir, report_date, trees=trees)
+    trained = saved_champion(spark, data_dir, report_date, trees)
     steps.append(_step("load_model", "ok", f"{trained['bundle'].model_name} {trained['bundle'].model_version}"))
     score_and_drift(spark, out_dir, trained, report_date, steps, None, data_dir)
     return _summary(spark, steps)

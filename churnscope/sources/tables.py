@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.session import use_utc
+from churnscope.session import run_folder, use_utc
 
 RAW_TABLES = ["accounts", "subscriptions", "invoices", "product_events", "tickets"]
 
@@ -65,6 +65,17 @@ class Warehouse:
         return self.table("flow_runs")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and return the written table.
+
+    The written table has no lineage: a lost executor costs a re-read, never a
+    recomputation, and several later steps can read it without repeating work.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Rebuild a table in full at ``path`` (Parquet)."""
     writer = df.write.mode("overwrite")
