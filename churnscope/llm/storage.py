@@ -1,4 +1,4 @@
-"""Intermediate tables of the corpus operators, and the task code they need."""
+"""Sends this package's code to the executors."""
 
 from __future__ import annotations
 
@@ -7,25 +7,12 @@ import tempfile
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from churnscope.session import run_folder
+from pyspark.sql import SparkSession
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _SHIPPED: set[str] = set()
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and return the written table.
-
-    The written table has no lineage: a lost executor costs a re-read, never a
-    recomputation, and several later steps can read it without repeating work.
-    """
-    path = run_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ship_task_code(spark: SparkSession) -> None:
     """Send this package to the executors once per application, so that tasks can import it."""
     app = spark.sparkContext.applicationId

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from churnscope.llm.storage import ship_task_code
-from churnscope.llm.tokens import TextMeasure, load, read_vocabulary
+from churnscope.llm.tokens import TextMeasure, load, read_vocabulary, word_encoder
 
 
 @lru_cache(maxsize=2)
@@ -26,10 +26,10 @@ def whole_token_strings(vocabulary: str) -> frozenset[str]:
 
 @lru_cache(maxsize=2)
 def counter(vocabulary: str, whole: frozenset[str]) -> TextMeasure:
-    tokenizer = load(vocabulary)
+    encode = word_encoder(vocabulary)
 
     def count(piece: str) -> int:
-        return 1 if piece in whole else len(tokenizer.encode(piece, add_special_tokens=False).ids)
+        return 1 if piece in whole else len(encode(piece))
 
     return TextMeasure(vocabulary, count, sum)
 

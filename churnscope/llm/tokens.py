@@ -7,16 +7,17 @@ remembered, and only new ones go through the library's merges.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000  # pieces remembered per worker; beyond that the memory starts afresh
+REMEMBERED = 600_000  # pieces remembered per worker; beyond that the memory starts afresh
 _WORD_GAP = re.compile(r" (?=\S)")
 _TAIL_MARKS = ",.;:!?"
 
@@ -38,6 +39,31 @@ def load(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def word_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Ids of a piece that is one word, perhaps after a space.
+
+    Letters alone are never split further before the merges, so with a plain
+    byte-level tokenizer they go to the merges directly, written in its byte
+    alphabet. Everything else takes the usual way.
+    """
+    tokenizer, layout = load(vocabulary), json.loads(vocabulary)
+    plain = layout.get("normalizer") is None and (layout.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
+    plain = plain and not layout["pre_tokenizer"].get("add_prefix_space")
+    merge = tokenizer.model.tokenize
+    # bytes without a printable character of their own are written as characters from 256 on
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    alphabet = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+    def ids(piece: str) -> list[int]:
+        word = piece[1:] if piece[:1] == " " else piece
+        if plain and word.isalpha() and max(word) < "ɐ":
+            return [t.id for t in merge(piece.encode().decode("latin-1").translate(alphabet))]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return ids
+
+
 class _SpaceFirst(Exception):
     """A piece that starts with white space or is empty: the cut before it is not a safe one."""
 
@@ -96,9 +122,9 @@ class TextMeasure:
 @lru_cache(maxsize=2)
 def id_encoder(vocabulary: str) -> TextMeasure:
     """Encodes a text to its ids as little-endian unsigned 32-bit integers, without special tokens."""
-    tokenizer = load(vocabulary)
+    encode = word_encoder(vocabulary)
 
     def ids(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", encode(piece)).tobytes()
 
     return TextMeasure(vocabulary, ids, b"".join)

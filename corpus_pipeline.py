@@ -14,9 +14,8 @@ from churnscope.llm.decontamination import leaks, learn_benchmark
 from churnscope.llm.language_id import UNKNOWN, identify, learn_languages
 from churnscope.llm.near_duplicates import near_duplicate_groups
 from churnscope.llm.packing import pack_documents
-from churnscope.llm.storage import stored
 from churnscope.llm.tokens import default_tokenizer
-from churnscope.sources.tables import Warehouse
+from churnscope.sources.tables import Warehouse, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, warehouse_dir: str) -> DataFrame:
