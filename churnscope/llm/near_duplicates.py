@@ -11,34 +11,40 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from churnscope.llm.components import connected_components
-from churnscope.llm.shingles import band_keys, shingle_set, super_min_hash
+from churnscope.llm.shingles import SLOTS, band_keys, low_bits, shingle_set, super_min_hash
 from churnscope.llm.storage import ship_task_code
 from churnscope.sources.tables import stored
 
 SIMILARITY_PERCENT = 75
 BANDS, ROWS = 42, 6  # a pair at the threshold shares no band with probability 0.0003, at 0.85 with 1e-9
 
-_SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
+PLANES = 8  # low bits of each signature value, kept to compare two signatures quickly
+LEAST_EQUAL = 164  # of 256 values; a pair at the threshold has 193 on average and fewer than 164 with probability 0.00002
+
+_SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>, bits array<bigint>"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
         for first in range(0, batch.num_rows, 512):
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, bits = [], [], [], []
             for text in texts.slice(first, 512):
                 elements = shingle_set(text.as_py())
                 sizes.append(len(elements))
                 digests.append(xxhash.xxh3_128_digest(elements.tobytes()) if len(elements) else None)
-                bands.append(band_keys(super_min_hash(elements), BANDS, ROWS) if len(elements) else None)
+                signature = super_min_hash(elements) if len(elements) else None
+                bands.append(band_keys(signature, BANDS, ROWS) if len(elements) else None)
+                bits.append(low_bits(signature, PLANES) if len(elements) else None)
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, 512), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_digest", "bands"],
+                [ids.slice(first, 512), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_digest", "bands", "bits"],
             )
 
 
@@ -59,6 +65,15 @@ def _sizes_allow(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
 
 
+def _signatures_allow(a: Column, b: Column) -> Column:
+    """Whether enough signature values agree in their low bits."""
+    words = SLOTS // 64
+    other = [F.lit(0)] * words
+    for i in range(PLANES * words):
+        other[i % words] = other[i % words].bitwiseOR(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
+    return sum((F.bit_count(w) for w in other), F.lit(0)) <= SLOTS - LEAST_EQUAL
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -87,8 +102,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     several groups after that are pairs across groups compared as well, so no
     link that would join two groups is left out.
     """
-    spark = docs.sparkSession
-    ship_task_code(spark)
+    ship_task_code(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(_sketch, _SKETCH), "sketches")
 
@@ -111,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(_verified(tested, docs).union(copy_links), "links")
     groups = stored(connected_components(links), "groups")
 
-    further = _across_groups(spark, shared, groups)
+    further = _across_groups(shared, groups, sketches.select("doc_id", "bits"))
     if not further.isEmpty():
         links = stored(links.union(_verified(further, docs)), "all-links")
         groups = stored(connected_components(links), "all-groups")
@@ -122,24 +136,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _across_groups(spark: SparkSession, shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _across_groups(shared: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs that share a bucket but not a group, apart from those with the bucket's first member.
 
     The members of a bucket's largest group meet only the members outside it, so
-    a bucket filled by one large group costs its size, not its square.
+    a bucket filled by one large group costs its size, not its square. Documents
+    that share only a passage often share a bucket too; their signatures tell them
+    apart before their texts are compared.
     """
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", "size", "lead_id", F.coalesce("component", "doc_id").alias("grp")
     )
     per_group = placed.groupBy("bucket", "grp").agg(F.count(F.lit(1)).alias("n"))
     mixed = per_group.groupBy("bucket").agg(F.max(F.struct("n", "grp")).alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    placed = stored(placed.join(mixed.select("bucket", F.col("most.grp").alias("largest")), "bucket"), "mixed-buckets")
-    outside = placed.where("grp <> largest").select("bucket", F.col("doc_id").alias("x"), F.col("size").alias("size_x"), F.col("grp").alias("grp_x"))
+    placed = stored(placed.join(mixed.select("bucket", F.col("most.grp").alias("largest")), "bucket").join(signatures.dropDuplicates(["doc_id"]), "doc_id"), "mixed-buckets")
+    outside = placed.where("grp <> largest").select("bucket", F.col("doc_id").alias("x"), F.col("size").alias("size_x"), F.col("grp").alias("grp_x"), F.col("bits").alias("bits_x"))
     pairs = outside.join(placed, "bucket").where(
         (F.col("grp") != F.col("grp_x"))
         & ((F.col("grp") == F.col("largest")) | (F.col("x") > F.col("doc_id")))
         & (F.col("x") != F.col("lead_id"))
         & (F.col("doc_id") != F.col("lead_id"))
         & _sizes_allow(F.col("size"), F.col("size_x"))
+        & _signatures_allow(F.col("bits"), F.col("bits_x"))
     )
     return stored(pairs.select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct(), "pairs-across")

@@ -76,3 +76,9 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     for i in range(rows):
         key = mix(key + table[:, i])
     return key.view(np.int64)
+
+
+def low_bits(signature: np.ndarray, planes: int) -> np.ndarray:
+    """The lowest ``planes`` bits of all values, one plane after the other, 64 values to an integer."""
+    bits = (mix(signature)[None, :] >> np.arange(planes, dtype=np.uint64)[:, None]) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64).ravel()
