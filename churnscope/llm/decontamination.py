@@ -74,13 +74,16 @@ class Benchmark:
         passages[:-1] += steps[1:]
         lengths = np.linalg.norm(passages, axis=1, keepdims=True)
         cosines = (passages / np.maximum(lengths, 1e-12)) @ self.items.T
-        for at, item in zip(*np.nonzero(cosines >= NEAR)):
+        place = near = here = None
+        for at, item in zip(*(x.tolist() for x in np.nonzero(cosines >= NEAR))):
             own = self.words[item]
-            reach = max(STEP, len(own))
+            reach = -(-len(own) // STEP) * STEP
             begin = max(0, at * STEP - reach)
-            near = words[begin : (at + 2) * STEP + reach]
+            if place != (at, reach):
+                place, near = (at, reach), words[begin : (at + 2) * STEP + reach]
+                here = set(near).__contains__
             least = REWORDED if len(own) > ANSWER_WORDS else 1.0
-            if sum(map(set(near).__contains__, own)) < least * len(own):  # no subsequence can be longer
+            if sum(map(here, own)) < least * len(own):  # no subsequence can be longer
                 continue
             share = common_subsequence(own, near) / len(own)
             if share < least:
