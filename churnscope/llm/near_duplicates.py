@@ -7,6 +7,7 @@ similarity of at least 0.75; groups are the connected components of the links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from churnscope.llm.components import connected_components
-from churnscope.llm.shingles import SLOTS, band_keys, low_bits, shingle_set, super_min_hash
+from churnscope.llm.shingles import SLOTS, band_keys, low_bits, shingle_set, super_min_hash, variance_share
 from churnscope.llm.storage import ship_task_code
 from churnscope.sources.tables import stored
 
@@ -24,7 +25,7 @@ SIMILARITY_PERCENT = 75
 BANDS, ROWS = 42, 6  # a pair at the threshold shares no band with probability 0.0003, at 0.85 with 1e-9
 
 PLANES = 8  # low bits of each signature value, kept to compare two signatures quickly
-LEAST_EQUAL = 164  # of 256 values; a pair at the threshold has 193 on average and fewer than 164 with probability 0.00002
+DEVIATIONS = 4.2  # a pair at the threshold has fewer equal values than the mean less this with probability 0.00002
 
 _SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>, bits array<bigint>"
 
@@ -65,13 +66,28 @@ def _sizes_allow(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
 
 
-def _signatures_allow(a: Column, b: Column) -> Column:
-    """Whether enough signature values agree in their low bits."""
+def _least_equal(variance: float) -> int:
+    """The fewest equal values that a similar pair may have, given the variance against independent draws."""
+    share = SIMILARITY_PERCENT / 100
+    return int(SLOTS * share - DEVIATIONS * sqrt(SLOTS * share * (1 - share) * variance))
+
+
+def _signatures_allow(a: Column, b: Column, sizes: Column) -> Column:
+    """Whether enough signature values agree in their low bits; ``sizes`` is that of both sets added up.
+
+    The fewer elements two sets hold, the closer the estimate. For very few its
+    error isn't normal, so they get the widest margin.
+    """
+    most = F.lit(SLOTS - _least_equal(1.0))
+    for union in (1024, 512, 256):
+        within = sizes * 100 <= union * (100 + SIMILARITY_PERCENT)  # the union of a similar pair is no larger
+        most = F.when(within, SLOTS - _least_equal(variance_share(union))).otherwise(most)
+    most = F.when(sizes < 128, SLOTS - _least_equal(1.0)).otherwise(most)
     words = SLOTS // 64
     other = [F.lit(0)] * words
     for i in range(PLANES * words):
         other[i % words] = other[i % words].bitwiseOR(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
-    return sum((F.bit_count(w) for w in other), F.lit(0)) <= SLOTS - LEAST_EQUAL
+    return sum((F.bit_count(w) for w in other), F.lit(0)) <= most
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(_verified(tested, docs).union(copy_links), "links")
     groups = stored(connected_components(links), "groups")
 
-    further = _across_groups(shared, groups, sketches.select("doc_id", "bits"))
+    further = _across_groups(shared, groups, sketches.select("doc_id", "bits", "bands"))
     if not further.isEmpty():
         links = stored(links.union(_verified(further, docs)), "all-links")
         groups = stored(connected_components(links), "all-groups")
@@ -142,21 +158,27 @@ def _across_groups(shared: DataFrame, groups: DataFrame, signatures: DataFrame)
     The members of a bucket's largest group meet only the members outside it, so
     a bucket filled by one large group costs its size, not its square. Documents
     that share only a passage often share a bucket too; their signatures tell them
-    apart before their texts are compared.
+    apart before their texts are compared. Two documents that share several buckets
+    meet in the one with the least key alone.
     """
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", "size", "lead_id", F.coalesce("component", "doc_id").alias("grp")
     )
     per_group = placed.groupBy("bucket", "grp").agg(F.count(F.lit(1)).alias("n"))
     mixed = per_group.groupBy("bucket").agg(F.max(F.struct("n", "grp")).alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    placed = stored(placed.join(mixed.select("bucket", F.col("most.grp").alias("largest")), "bucket").join(signatures.dropDuplicates(["doc_id"]), "doc_id"), "mixed-buckets")
-    outside = placed.where("grp <> largest").select("bucket", F.col("doc_id").alias("x"), F.col("size").alias("size_x"), F.col("grp").alias("grp_x"), F.col("bits").alias("bits_x"))
+    signed = placed.join(mixed.select("bucket", F.col("most.grp").alias("largest")), "bucket").join(
+        signatures.dropDuplicates(["doc_id", "bits"]), "doc_id"
+    )
+    placed = stored(signed.where(F.array_contains("bands", F.col("bucket"))), "mixed-buckets")  # of several texts of a document, the one in the bucket
+    own = {"doc_id": "x", "size": "size_x", "grp": "grp_x", "bits": "bits_x", "bands": "bands_x"}
+    outside = placed.where("grp <> largest").select("bucket", *own).withColumnsRenamed(own)
     pairs = outside.join(placed, "bucket").where(
         (F.col("grp") != F.col("grp_x"))
         & ((F.col("grp") == F.col("largest")) | (F.col("x") > F.col("doc_id")))
         & (F.col("x") != F.col("lead_id"))
         & (F.col("doc_id") != F.col("lead_id"))
         & _sizes_allow(F.col("size"), F.col("size_x"))
-        & _signatures_allow(F.col("bits"), F.col("bits_x"))
+        & _signatures_allow(F.col("bits"), F.col("bits_x"), F.col("size") + F.col("size_x"))
+        & (F.array_min(F.array_intersect("bands", "bands_x")) == F.col("bucket"))
     )
     return stored(pairs.select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct(), "pairs-across")

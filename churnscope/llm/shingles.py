@@ -7,6 +7,8 @@ UTF-8 bytes that is exactly what ``bytes.lower().split()`` gives.
 
 from __future__ import annotations
 
+from math import exp, log
+
 import numpy as np
 import xxhash
 
@@ -69,6 +71,19 @@ def super_min_hash(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     return signature
 
 
+def variance_share(union: int, slots: int = SLOTS) -> float:
+    """Variance of the number of equal signature values, as a share of that of independent draws.
+
+    ``union`` is the number of distinct elements in both sets together. The share
+    grows from about a half for few elements towards one.
+    """
+    def term(near: int, at: int) -> float:
+        return exp(union * log(near * at / (slots * (slots - 1))) + log(slots - 1)) if near else 0.0
+
+    excess = sum(term(at + 1, at) + term(at - 1, at) - 2 * term(at, at) for at in range(1, slots))
+    return 1 - excess / (union - 1)
+
+
 def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit key per band of ``rows`` signature values; the band number is part of the key."""
     table = signature[: bands * rows].reshape(bands, rows)

@@ -15,7 +15,7 @@ from churnscope.llm.language_id import identify, learn_languages
 from churnscope.llm.language_model import score_texts
 from churnscope.llm.near_duplicates import near_duplicate_groups
 from churnscope.llm.packing import join_pieces, pack_documents
-from churnscope.llm.shingles import shingle_set, super_min_hash
+from churnscope.llm.shingles import shingle_set, super_min_hash, variance_share
 from churnscope.llm.token_counts import count_tokens
 from churnscope.llm.token_files import read_token_files, write_token_files
 from churnscope.llm.tokens import default_tokenizer
@@ -98,8 +98,7 @@ def test_token_files_round_trip(documents, encoded, tmp_path):
     assert ordered == sorted(ordered, key=lambda i: (i is not None, i))
 
 
-def test_near_duplicates_match_brute_force(documents):
-    rows = documents.collect()
+def groups_by_brute_force(rows):
     sets = [(r.doc_id, set(shingle_set(r.text).tolist())) for r in rows]
     group = {i: i for i, _ in sets if i is not None}
 
@@ -110,20 +109,43 @@ def test_near_duplicates_match_brute_force(documents):
         for j, b in sets:
             if None not in (i, j) and a and i != j and 100 * len(a & b) >= 75 * len(a | b):
                 group[max(root(i), root(j))] = min(root(i), root(j))
-    want = [(i, len(s), None if i is None else root(i), i is None or root(i) == i) for i, s in sets]
+    return [(i, len(s), None if i is None else root(i), i is None or root(i) == i) for i, s in sets]
+
+
+def test_near_duplicates_match_brute_force(documents):
+    want = groups_by_brute_force(documents.collect())
     got = near_duplicate_groups(documents).select("doc_id", "n_shingles", "component_id", "kept").collect()
     assert in_order(got) == in_order(want)
-    assert len({root(i) for i in group}) < len(group) - 2  # the copies were found
+    assert sum(not kept for *_, kept in want) > 2  # there were copies to find
+
+
+def test_near_duplicates_link_chains_and_documents_with_several_texts(spark):
+    """Drifting versions of one text share buckets with many others, only some of them similar enough."""
+    rng = random.Random(11)
+    rows = []
+    for family in range(6):
+        words = sentence(rng, 300).split()
+        for version in range(30):
+            rows.append((rng.randrange(10**6), " ".join(words)))
+            at = rng.randrange(270)
+            words[at : at + 30] = sentence(rng, rng.randrange(5, 45)).split()
+            words += sentence(rng, max(0, 300 - len(words))).split()
+    rows += [(rows[0][0], rows[40][1]), (rows[70][0], sentence(rng, 50))]  # a second text under the same id
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert in_order(got) == in_order(groups_by_brute_force(docs.collect()))
 
 
 def test_signature_agreement_estimates_similarity_with_low_variance():
     rng = np.random.default_rng(0)
     found = []
-    for _ in range(200):
+    for _ in range(2000):
         both, own = rng.integers(0, 2**63, 60).astype(np.uint64), rng.integers(0, 2**63, 40).astype(np.uint64)
         found.append(np.mean(super_min_hash(np.r_[both, own[:20]]) == super_min_hash(np.r_[both, own[20:]])))
     assert abs(np.mean(found) - 0.6) < 0.01
-    assert np.var(found) < 0.6 * 0.4 / 256  # independent draws would reach this
+    independent = 0.6 * 0.4 / 256
+    assert np.var(found) == pytest.approx(independent * variance_share(100), rel=0.15)
+    assert np.var(found) < 0.6 * independent
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
