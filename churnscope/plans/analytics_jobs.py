@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import drift, evaluation, marts, operations, portfolio, quality
 from churnscope.operators.marts import REPORT_DATE
+from churnscope.sources.reports import reported
 from churnscope.sources.tables import RAW_TABLES, Warehouse
 
 OPS_NOW = "2026-06-01 06:00:00"
@@ -91,7 +92,7 @@ def scored_labels(spark: SparkSession, data_dir: str, report_date: str = REPORT_
 
 
 def model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.model_report(scored_labels(spark, data_dir))
+    return reported(evaluation.model_report(scored_labels(spark, data_dir)), "model-quality")
 
 
 def bootstrap_ci_job(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 42) -> DataFrame:
@@ -111,7 +112,7 @@ def classification_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_raw_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE)
+    return reported(quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE), "raw-checks")
 
 
 def suite_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def freshness_check_job(spark: SparkSession, data_dir: str, now: str = OPS_NOW)
 
 def drift_report_job(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return drift.drift_report(_training(wh), _health(wh), approximate=approximate)
+    return reported(drift.drift_report(_training(wh), _health(wh), approximate=approximate), "drift")
 
 
 def drift_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs over the staging views, marts and revenue analytics.
 
 Each job takes a session and a warehouse folder (one Parquet dataset per raw
-table) and returns a lazy DataFrame; nothing is collected.
+table) and returns a lazy DataFrame; nothing is collected. The two account marts
+are written and returned as stored.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import marts, revenue, staging
 from churnscope.operators.marts import REPORT_DATE, SPINE_START
-from churnscope.sources.tables import Warehouse
+from churnscope.sources.tables import Warehouse, stored
 
 
 def stage_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def support_rollup_job(spark: SparkSession, data_dir: str, report_date: str = RE
 
 def account_health_job(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return marts.account_health(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
+    health = marts.account_health(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
+    return stored(health, "account-health")
 
 
 def churn_labels_job(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
@@ -100,7 +102,8 @@ def churn_labels_job(spark: SparkSession, data_dir: str, report_date: str = REPO
 
 def training_set_job(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return marts.training_set(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
+    training = marts.training_set(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
+    return stored(training, "training-set")
 
 
 def stable_account_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from churnscope.functions.columns import to_datetime
 from churnscope.operators import evaluation, explain, features, marts, models, scoring
 from churnscope.operators.marts import REPORT_DATE
 from churnscope.session import checkpoint_root, run_folder
-from churnscope.sources.tables import Warehouse
+from churnscope.sources.predictions import upsert_predictions, write_version
+from churnscope.sources.tables import Warehouse, stored
 
 _TRAINED: dict[tuple, dict] = {}
 
@@ -62,9 +63,14 @@ def train_churn_model(
     out_path: str | None = None,
     trees: int = 300,
 ) -> dict:
-    """Fit both candidates, pick the higher holdout PR-AUC (ties to logistic), save the champion."""
-    key = (spark.sparkContext.applicationId, data_dir, report_date, trees)
-    if key in _TRAINED:
+    """Fit both candidates, pick the higher holdout PR-AUC (ties to logistic), save the champion.
+
+    With an ``out_path`` of its own a call always trains; without one it may
+    return what this process has trained on the same versions of the tables.
+    """
+    versions = tuple(sorted(Warehouse(spark, data_dir).versions.items()))
+    key = (spark.sparkContext.applicationId, data_dir, versions, report_date, trees)
+    if out_path is None and key in _TRAINED:
         return _TRAINED[key]
     train, holdout, spec = _split(spark, data_dir, report_date)
     n_features = len(spec.names)
@@ -197,7 +203,9 @@ def score_portfolio_job(spark: SparkSession, data_dir: str, report_date: str = R
     wh = Warehouse(spark, data_dir)
     health = marts.account_health(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
     run_time = dt.datetime.now(dt.timezone.utc).isoformat()
-    return scoring.score_portfolio(spark, health, trained["bundle"], run_time, champion_leaves(trained))
+    scores = stored(scoring.score_portfolio(spark, health, trained["bundle"], run_time, champion_leaves(trained)), "scores")
+    write_version(upsert_predictions(wh.predictions, scores, run_time), run_folder(spark, "predictions"))
+    return scores
 
 
 def validate_scoring_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ reported in the step summary and never stop the job.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from churnscope.schemas import CHANNELS, EVENT_TYPES, INVOICE_STATUSES, PLANS, P
 from churnscope.session import run_folder
 from churnscope.sources.predictions import upsert_predictions, write_version
 from churnscope.sources.reports import write_report
-from churnscope.sources.tables import Warehouse
+from churnscope.sources.snapshots import ingest_snapshots
+from churnscope.sources.tables import Warehouse, record_versions
 
 MOVEMENT_TYPES = ["new", "expansion", "contraction", "churn", "steady"]
 
@@ -165,26 +169,27 @@ def _summary(spark: SparkSession, steps: list[tuple[str, str, str]]) -> DataFram
 
 
 def score_and_drift(
-    spark: SparkSession, out_dir: str, trained: dict, report_date: str, steps: list, mart_dir: str | None = None,
-    data_dir: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str, run_dir: str, trained: dict, report_date: str, steps: list,
+    mart_dir: str | None = None,
 ) -> None:
-    """Score active accounts, upsert stored predictions as a new version, then drift."""
-    wh = Warehouse(spark, data_dir) if data_dir else None
+    """Score active accounts, make the upserted predictions current in ``out_dir``, then measure drift."""
+    wh = Warehouse(spark, data_dir)
     if mart_dir:
         health = spark.read.parquet(f"{mart_dir}/mart_account_health.parquet")
         training = spark.read.parquet(f"{mart_dir}/mart_ml_training.parquet")
     else:
         health = marts.account_health(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
         training = marts.training_set(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
-    scores = scoring.score_portfolio(spark, health, trained["bundle"], report_date, champion_leaves(trained))
-    stored = Warehouse(spark, data_dir).predictions
-    version = write_version(upsert_predictions(stored, scores, report_date), f"{out_dir}/churn_predictions")
+    run_time = dt.datetime.now(dt.timezone.utc).isoformat()
+    scores = scoring.score_portfolio(spark, health, trained["bundle"], run_time, champion_leaves(trained))
+    version = write_version(upsert_predictions(wh.predictions, scores, run_time), f"{out_dir}/churn_predictions")
+    record_versions(spark, out_dir, {"churn_predictions": version})
     steps.append(_step("score", "ok", version))
     try:
         predictions = spark.read.parquet(version)
         report = drift.drift_report(training, health)
-        write_report(report, f"{out_dir}/reports/drift")
-        write_report(drift.drift_summary(training, health, predictions), f"{out_dir}/reports/drift_summary")
+        write_report(report, f"{run_dir}/reports/drift")
+        write_report(drift.drift_summary(training, health, predictions), f"{run_dir}/reports/drift_summary")
         drifted = report.where(F.col("psi") >= 0.2).count()
         steps.append(_step("drift", "ok" if drifted == 0 else "drift", f"{drifted} features with psi >= 0.2"))
     except Exception as exc:  # reported, never fatal
@@ -192,43 +197,54 @@ def score_and_drift(
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: str = REPORT_DATE, trees: int = 300
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: str = REPORT_DATE, trees: int = 300,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Marts -> checks -> train -> score -> drift, reporting each step's outcome."""
-    out_dir = out_dir or run_folder(spark, "daily-refresh")
+    """Ingest -> marts -> checks -> train -> score -> drift, reporting each step's outcome.
+
+    The day's CSV snapshots in ``snapshot_dir`` replace the warehouse's raw tables
+    first; snapshots that break a constraint are reported and the stored tables
+    used. New predictions become current in ``out_dir``: give the warehouse itself
+    to publish them there. Marts, reports and the model go to a folder of this run.
+    """
+    out_dir = (out_dir or run_folder(spark, "daily-refresh")).rstrip("/")
+    run_dir = f"{out_dir}/runs/{uuid.uuid4().hex}"
     steps: list[tuple[str, str, str]] = []
-    mart_dir = f"{out_dir}/marts"
+    if snapshot_dir:
+        loads = ingest_snapshots(spark, snapshot_dir, data_dir, report_date).collect()  # one row per table
+        bad = sum(r["violations"] for r in loads)
+        steps.append(_step("ingest", "rejected" if bad else "ok", f"{len(loads)} snapshots, {bad} rows break a constraint"))
+    mart_dir = f"{run_dir}/marts"
     model_results = build_marts(spark, data_dir, mart_dir, report_date)
-    write_report(model_results, f"{out_dir}/reports/model_checks")
+    write_report(model_results, f"{run_dir}/reports/model_checks")
     failed = model_results.where(~F.col("success")).count()
     steps.append(_step("build_marts", "ok" if failed == 0 else "checks_failed", f"{failed} model checks failed"))
     wh = Warehouse(spark, data_dir)
     raw_results = quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE)
-    write_report(raw_results, f"{out_dir}/reports/raw_checks")
-    write_report(quality.suite_totals(raw_results), f"{out_dir}/reports/raw_check_totals")
+    write_report(raw_results, f"{run_dir}/reports/raw_checks")
+    write_report(quality.suite_totals(raw_results), f"{run_dir}/reports/raw_check_totals")
     raw_failed = raw_results.where(~F.col("success")).count()
     steps.append(_step("raw_checks", "ok" if raw_failed == 0 else "checks_failed", f"{raw_failed} raw checks failed"))
-    trained = train_churn_model(spark, data_dir, report_date, f"{out_dir}/model", trees=trees)
+    trained = train_churn_model(spark, data_dir, report_date, f"{run_dir}/model", trees=trees)
     steps.append(_step("train", "ok", f"champion {trained['champion']} saved at {trained['path']}"))
-    score_and_drift(spark, out_dir, trained, report_date, steps, mart_dir, data_dir)
+    score_and_drift(spark, data_dir, out_dir, run_dir, trained, report_date, steps, mart_dir)
     return _summary(spark, steps)
 
 
 def rescore_and_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: str = REPORT_DATE, trees: int = 300
 ) -> DataFrame:
-    """Score with the saved champion (trained first if none exists), upsert, recompute drift."""
-    out_dir = out_dir or run_folder(spark, "rescore")
+    """Score with the saved champion (trained first if none exists), upsert, recompute drift.
+
+    New predictions become current in ``out_dir``, which may be the warehouse itself.
+    """
+    out_dir = (out_dir or run_folder(spark, "rescore")).rstrip("/")
     steps: list[tuple[str, str, str]] = []
     trained = saved_champion(spark, data_dir, report_date, trees)
     steps.append(_step("load_model", "ok", f"{trained['bundle'].model_name} {trained['bundle'].model_version}"))
-    score_and_drift(spark, out_dir, trained, report_date, steps, None, data_dir)
+    score_and_drift(spark, data_dir, out_dir, f"{out_dir}/runs/{uuid.uuid4().hex}", trained, report_date, steps)
     return _summary(spark, steps)
 
 
-def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_refresh(spark, data_dir)
-
-
 def rescore_and_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore_and_drift(spark, data_dir)

@@ -1,19 +1,60 @@
 """Access to the stored raw tables and written marts.
 
 A warehouse folder holds one Parquet dataset per table (``<dir>/<name>.parquet``).
+Jobs that replace tables write new versions elsewhere and then record them, all
+in one step, in ``<dir>/table_versions``; from then on readers find the new ones.
 Reads are lazy, so filters and column choices made later reach the scan as
 pushed filters and a pruned read schema.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from functools import cached_property
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.session import run_folder, use_utc
 
 RAW_TABLES = ["accounts", "subscriptions", "invoices", "product_events", "tickets"]
 
 
+VERSIONS = "table_versions"
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def record_versions(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make the given table paths current in a warehouse, all of them or none.
+
+    One small file holds the whole switch. Earlier versions stay where they are,
+    for jobs that still read them.
+    """
+    at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    rows = [(at, table, path) for table, path in paths.items()]
+    frame = spark.createDataFrame(rows, "recorded_at string, table string, path string")
+    frame.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{VERSIONS}")
+
+
+def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Replace tables of a warehouse: write new versions of all, then make them current together."""
+    folder = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    paths = {name: f"{folder}/{name}.parquet" for name in tables}
+    for name, df in tables.items():
+        df.write.parquet(paths[name])
+    record_versions(spark, root, paths)
+
+
 class Warehouse:
     """Lazy handles on the tables of one warehouse folder."""
 
@@ -22,8 +63,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @cached_property
+    def versions(self) -> dict[str, str]:
+        """Paths of the tables that have been replaced, as they were when first asked for."""
+        found = read_if_stored(self.spark, f"{self.root}/{VERSIONS}")
+        if found is None:
+            return {}
+        latest = found.groupBy("table").agg(F.max(F.struct("recorded_at", "path")).alias("last"))
+        return {r["table"]: r["last"]["path"] for r in latest.collect()}  # one row per table
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return self.versions.get(name, f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -74,11 +124,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Rebuild a table in full at ``path`` (Parquet)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

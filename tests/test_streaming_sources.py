@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import operations
 from churnscope.sources import predictions, snapshots
+from churnscope.sources.tables import Warehouse
 from churnscope.streaming import jobs
 
 
@@ -111,3 +112,25 @@ def test_upsert_predictions_replaces_batch_accounts_only(spark):
     out = {r.account_id: r for r in predictions.upsert_predictions(stored, batch, "2026-06-01 04:00:00").collect()}
     assert out["a"].model_version == "v1" and out["b"].model_version == "v2"
     assert out["b"].predicted_at == dt.datetime(2026, 6, 1, 4)
+
+
+def test_loading_twice_in_place_changes_nothing_and_bad_files_leave_tables_alone(spark, tmp_path):
+    import datetime as dt
+
+    warehouse, day = f"{tmp_path}/warehouse", dt.datetime(2026, 5, 1)
+    row = ("acc_1", "  Padded Ltd ", "Software", "FR", "pro", 5, day, None, "paid")
+    columns = [f.name for f in snapshots.snapshot_schema("accounts").fields]
+
+    def load(rows, folder, now):
+        frame = spark.createDataFrame(rows, snapshots.snapshot_schema("accounts")).select(*columns)
+        snapshots.write_snapshot(frame, f"{tmp_path}/{folder}/accounts.csv", "accounts")
+        result = snapshots.ingest_snapshots(spark, f"{tmp_path}/{folder}", warehouse, now).first()
+        return result, sorted((r.account_id, r.company_name, r.created_at) for r in Warehouse(spark, warehouse).accounts.collect())
+
+    first = load([row], "one", "2026-06-01 02:00:00")
+    assert first[0].loaded and first[1] == [("acc_1", "  Padded Ltd ", dt.datetime(2026, 6, 1, 2))]
+    assert load([row], "two", "2026-06-02 02:00:00") == first
+    added = load([row, ("acc_2", *row[1:])], "three", "2026-06-03 02:00:00")[1]
+    assert [r[2].day for r in added] == [1, 3]
+    rejected, kept = load([row, row], "four", "2026-06-04 02:00:00")
+    assert (rejected.rows_read, rejected.violations, rejected.loaded) == (2, 2, False) and kept == added
