@@ -69,7 +69,10 @@ class Benchmark:
         return list(found.values())
 
     def _search(self, words: list[bytes], offset: int, found: dict[int, dict]) -> None:
-        steps = np.add.reduceat(self.places[self.term_ids(words)], np.arange(0, len(words), STEP), axis=0)
+        n_steps = -(-len(words) // STEP)
+        terms = np.full(n_steps * STEP, len(self.terms), dtype=np.int32)  # the last step is filled up with unknown words
+        terms[: len(words)] = self.term_ids(words)
+        steps = np.ones(STEP, dtype=np.float32) @ self.places[terms].reshape(n_steps, STEP, self.places.shape[1])
         passages = steps.copy()
         passages[:-1] += steps[1:]
         lengths = np.linalg.norm(passages, axis=1, keepdims=True)
