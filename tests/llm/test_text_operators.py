@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from churnscope.llm import language_model
 from churnscope.llm.attention import AttentionModel
 from churnscope.llm.decontamination import common_subsequence, leaks, learn_benchmark
 from churnscope.llm.language_id import identify, learn_languages
@@ -215,6 +216,14 @@ def test_text_scores_match_direct_counts(spark, documents):
     assert all(np.isfinite(r.score) and r.score < 0 for r in got)
 
 
+def test_text_scores_do_not_depend_on_how_many_word_counts_tasks_hold(spark, documents, monkeypatch):
+    held_out = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
+    scores = lambda: in_order((r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4)) for r in score_texts(documents, held_out, default_tokenizer()).collect())
+    want = scores()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
+    assert scores() == want
+
+
 def test_pipeline_keeps_clean_documents_and_all_columns(spark, documents, tmp_path):
     rng = random.Random(8)
     item = sentence(rng, 30)
