@@ -200,6 +200,16 @@ def test_attention_model_probabilities_sum_to_one():
     assert abs(total - 1) < 1e-3
 
 
+def test_attention_model_predicts_rare_subwords_from_context():
+    """Every id is as frequent as any other, and the one before it tells which it is."""
+    starts = np.arange(0, 24_000, 600)
+    ids = np.concatenate([np.roll(np.arange(600), i) for i in range(len(starts))])
+    model = AttentionModel(np.bincount(ids), np.arange(600) % 2 == 0)
+    model.train(ids, starts, 15)
+    likely = model.log_probabilities(ids[:600], np.array([0]))[0][1:]
+    assert likely[300:].mean() > np.log(1 / 600) + 2
+
+
 def test_text_scores_match_direct_counts(spark, documents):
     held_out = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
     got = score_texts(documents, held_out, default_tokenizer()).collect()
