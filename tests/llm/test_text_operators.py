@@ -19,7 +19,7 @@ from churnscope.llm.packing import join_pieces, pack_documents
 from churnscope.llm.shingles import shingle_set, super_min_hash, variance_share
 from churnscope.llm.token_counts import count_tokens
 from churnscope.llm.token_files import read_token_files, write_token_files
-from churnscope.llm.tokens import default_tokenizer
+from churnscope.llm.tokens import default_tokenizer, read_vocabulary
 
 WORDS = "river stone light under carry small yellow window paper morning garden silver bridge letter quiet number".split()
 
@@ -226,6 +226,21 @@ def test_text_scores_match_direct_counts(spark, documents):
     assert all(np.isfinite(r.score) and r.score < 0 for r in got)
 
 
+def test_attention_model_learns_from_every_training_text(spark, monkeypatch):
+    """Each text is a word of its own, so its embedding shows whether the text was read."""
+    monkeypatch.setattr(language_model, "FIRST_ROUND", 600)
+    monkeypatch.setattr(language_model, "MOST_PASSES", 1)
+    vocabulary, names = read_vocabulary(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    end = names.get_vocab_size()
+    words = {i: w[1:] for w, i in names.get_vocab().items() if w[0] == "Ġ" and w[1:].isascii() and w[1:].islower() and w[1:].isalpha()}
+    ids = sorted(words)[:600]
+    counts = np.bincount([*ids, *[end] * len(ids)], minlength=end + 1)
+    training = spark.createDataFrame([(words[i],) for i in ids], "text string")
+    learned = language_model.learn_attention(training, counts, vocabulary).p["embed"]
+    untrained = AttentionModel(counts, np.array([(names.id_to_token(i) or "").startswith("Ġ") for i in range(end)] + [True])).p["embed"]
+    assert (learned != untrained).any(axis=1)[ids].all()
+
+
 def test_text_scores_do_not_depend_on_how_many_word_counts_tasks_hold(spark, documents, monkeypatch):
     held_out = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
     scores = lambda: in_order((r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4)) for r in score_texts(documents, held_out, default_tokenizer()).collect())
