@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 REMEMBERED = 600_000  # pieces remembered per worker; beyond that the memory starts afresh
 _WORD_GAP = re.compile(r" (?=\S)")
+_LINE_GAP = re.compile(r"(?<=\S)\n(?=\S)")
 _TAIL_MARKS = ",.;:!?"
 
 
@@ -71,10 +72,10 @@ class _SpaceFirst(Exception):
 class _Pieces(dict):
     """Remembered values of text pieces that follow a space (``lead`` " ") or start a text or line ("")."""
 
-    def __init__(self, measure: Callable[[str], object], lead: str):
+    def __init__(self, measure: Callable[[str], object], total: Callable, lead: str):
         super().__init__()
-        self.measure, self.lead = measure, lead
-        self.line_start = self if not lead else _Pieces(measure, "")
+        self.measure, self.total, self.lead = measure, total, lead
+        self.line_start = self if not lead else _Pieces(measure, total, "")
 
     def __missing__(self, piece: str):
         if not piece or piece[0].isspace():
@@ -87,9 +88,10 @@ class _Pieces(dict):
 
     def _parts(self, piece: str):
         """A line break between words, and marks after a Latin letter, are always cut off first."""
-        head, newline, tail = piece.rpartition("\n")
-        if newline and head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self.measure("\n") + self.line_start[tail]
+        first, *lines = _LINE_GAP.split(piece) if "\n" in piece else (piece,)
+        if lines:
+            newline = self.measure("\n")
+            return self[first] + self.total(part for line in lines for part in (newline, self.line_start[line]))
         word = piece.rstrip(_TAIL_MARKS)
         if word and word != piece and word[-1].isalpha() and word[-1] < "ɐ":
             return self[word] + self.line_start[piece[len(word) :]]
@@ -103,7 +105,7 @@ class TextMeasure:
         tokenizer = load(vocabulary)
         self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.measure, self.total = measure, total
-        self.pieces = _Pieces(measure, " ")
+        self.pieces = _Pieces(measure, total, " ")
 
     def __call__(self, text: str | None):
         if not text:

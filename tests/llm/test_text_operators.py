@@ -19,7 +19,7 @@ from churnscope.llm.packing import join_pieces, pack_documents
 from churnscope.llm.shingles import shingle_set, super_min_hash, variance_share
 from churnscope.llm.token_counts import count_tokens
 from churnscope.llm.token_files import read_token_files, write_token_files
-from churnscope.llm.tokens import default_tokenizer, read_vocabulary
+from churnscope.llm.tokens import default_tokenizer, id_encoder, read_vocabulary
 
 WORDS = "river stone light under carry small yellow window paper morning garden silver bridge letter quiet number".split()
 
@@ -65,6 +65,12 @@ def test_token_counts_equal_the_library(documents, encoded):
     assert in_order(got) == in_order((i, len(ids), len(ids) > 100) for i, ids in encoded)
 
 
+def test_many_lines_without_spaces_are_encoded_like_the_library():
+    text = "\n".join(f"{i},value{i % 7};" for i in range(5000)) + "\n\nend\n"
+    want = Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(id_encoder(read_vocabulary(default_tokenizer()))(text), dtype="<u4").tolist() == want
+
+
 def test_packed_sequences_hold_every_token_once(documents, encoded):
     pieces = pack_documents(documents, default_tokenizer(), end_id=1, sequence_tokens=64).cache()
     rows = pieces.collect()
