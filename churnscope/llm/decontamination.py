@@ -2,8 +2,9 @@
 
 Benchmark items become TF-IDF vectors, with document frequencies counted over
 the whole corpus, and a randomised SVD gives each word a place in a small latent
-space. Passages of every document are compared with all items there. Close ones
-are then checked word by word: the longest common subsequence must cover most of
+space with a dimension for every direction the items span. There each passage of
+a document is measured by how much of each item it holds, whatever else surrounds
+it. Passages that hold enough are then checked word by word: the longest common subsequence must cover most of
 the item, and for a reworded item its answer (its closing words) must be there.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,7 @@ from pyspark.sql.functions import arrow_udf
 from churnscope.llm.storage import ship_task_code
 
 STEP = 32  # words; a passage is two steps long and begins at every step
-LATENT = 64
-NEAR = 0.4  # least cosine of a passage worth checking
+PORTION = 1 << 22  # similarities of words and items held at once
 VERBATIM, REWORDED, ANSWER = 0.8, 0.6, 0.8  # least share of the item's, and of its answer's, words found in order
 ANSWER_WORDS = 8
 SVD_TASKS = 16
@@ -52,33 +53,52 @@ class Benchmark:
         self.ids = [i for i, _ in items]
         self.words = [w for _, w in items]
         self.terms = {w: i for i, w in enumerate(sorted({w for ws in self.words for w in ws}))}
-        self.places = np.zeros((len(self.terms) + 1, 0), dtype=np.float32)  # the last row is for all other words
-        self.items = np.zeros((len(items), 0), dtype=np.float32)
+        # the part of each item that a word makes up; the last row is for all other words
+        self.parts = np.zeros((len(self.terms) + 1, len(items)), dtype=np.float32)
+        self.least = np.ones(len(items), dtype=np.float32)  # part of an item that makes a passage worth checking
 
     def term_ids(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.terms.get, words, repeat(len(self.terms))), dtype=np.int32, count=len(words))
 
+    def place(self, places: np.ndarray) -> None:
+        """Take the words' places in the latent space and set from them what a passage must hold of each item.
+
+        That is what the best passage holds of a copy where it is cut worst, times
+        the part left by a rewording that keeps only the item's lightest words.
+        """
+        for i, words in enumerate(self.words):
+            own = self.term_ids(words)
+            item = places[own].sum(axis=0)
+            self.parts[:-1, i] = places @ item / max(item @ item, 1e-12)
+            parts = self.parts[own, i]
+            held = []
+            for start in range(STEP):
+                steps = np.add.reduceat(np.pad(parts, (start, 0)), range(0, start + len(own), STEP))
+                held.append((steps + np.append(steps[1:], 0)).max())
+            kept = len(own) if len(own) <= ANSWER_WORDS else ceil(REWORDED * len(own))
+            self.least[i] = min(held) * np.sort(parts)[:kept].sum() * 0.999  # for rounding
+
     def leaks(self, text: str | None) -> list[dict]:
         """Items found in a text, with the share of their words found and the word where the passage begins."""
         words = item_words(text)
         if not words or not self.ids:
             return []
         found: dict[int, dict] = {}
-        for first in range(0, len(words), 1 << 16):  # very long texts, with one passage of overlap
-            self._search(words[first : first + (1 << 16) + 2 * STEP], first, found)
+        portion = max(64, PORTION // STEP // len(self.ids)) * STEP
+        overlap = 2 * STEP  # one passage
+        for first in range(0, len(words), portion):
+            self._search(words[first : first + portion + overlap], first, found)
         return list(found.values())
 
     def _search(self, words: list[bytes], offset: int, found: dict[int, dict]) -> None:
         n_steps = -(-len(words) // STEP)
         terms = np.full(n_steps * STEP, len(self.terms), dtype=np.int32)  # the last step is filled up with unknown words
         terms[: len(words)] = self.term_ids(words)
-        steps = np.ones(STEP, dtype=np.float32) @ self.places[terms].reshape(n_steps, STEP, self.places.shape[1])
+        steps = np.ones(STEP, dtype=np.float32) @ self.parts[terms].reshape(n_steps, STEP, len(self.ids))
         passages = steps.copy()
         passages[:-1] += steps[1:]
-        lengths = np.linalg.norm(passages, axis=1, keepdims=True)
-        cosines = (passages / np.maximum(lengths, 1e-12)) @ self.items.T
         place = near = here = None
-        for at, item in zip(*(x.tolist() for x in np.nonzero(cosines >= NEAR))):
+        for at, item in zip(*(x.tolist() for x in np.nonzero(passages >= self.least))):
             own = self.words[item]
             reach = -(-len(own) // STEP) * STEP
             begin = max(0, at * STEP - reach)
@@ -125,7 +145,7 @@ def _latent_places(items: DataFrame, benchmark: Benchmark, weights: np.ndarray)
     by task over the items; a fixed number of partial products reach the driver.
     """
     n_terms = len(benchmark.terms)
-    width = min(LATENT + 16, n_terms)
+    width = min(len(benchmark.ids) + 16, n_terms)
     rows = items.select("text").repartition(SVD_TASKS)
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
@@ -147,8 +167,7 @@ def _latent_places(items: DataFrame, benchmark: Benchmark, weights: np.ndarray)
     for _ in range(3):
         basis, _ = np.linalg.qr(multiplied(basis))
     values, turn = np.linalg.eigh(basis.T @ multiplied(basis))
-    keep = np.argsort(values)[::-1][:LATENT]
-    return basis @ turn[:, keep[values[keep] > 1e-9]]
+    return basis @ turn[:, values > 1e-9]
 
 
 def learn_benchmark(docs: DataFrame, benchmark: DataFrame) -> Benchmark:
@@ -164,10 +183,7 @@ def learn_benchmark(docs: DataFrame, benchmark: DataFrame) -> Benchmark:
         return known
     frequency = _document_frequencies(docs, known)
     weights = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1e-3
-    latent = _latent_places(benchmark, known, weights)
-    known.places = np.vstack([weights[:, None] * latent, np.zeros(latent.shape[1])]).astype(np.float32)
-    items = np.array([known.places[known.term_ids(w)].sum(axis=0) for w in known.words])
-    known.items = items / np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-12)
+    known.place(weights[:, None] * _latent_places(benchmark, known, weights))
     return known
 
 

@@ -186,6 +186,16 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert all(not r.l for r in clean)
 
 
+@pytest.mark.parametrize("n_items", [50, 600])
+def test_copies_are_found_however_large_the_benchmark(spark, n_items):
+    rng = random.Random(n_items)
+    items = [(i, sentence(rng, rng.randrange(12, 60))) for i in range(n_items)]
+    docs = spark.createDataFrame([(i, f"{sentence(rng, rng.randrange(40, 90))} {t} {sentence(rng, 70)}") for i, t in items], "doc_id long, text string")
+    known = learn_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = docs.select("doc_id", F.explode(leaks(F.col("text"), known)).alias("l")).where("l.item_id = doc_id and l.share = 1")
+    assert found.count() == n_items
+
+
 def test_common_subsequence_matches_the_usual_table():
     rng = random.Random(3)
     for _ in range(50):
