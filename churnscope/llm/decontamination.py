@@ -85,7 +85,7 @@ class Benchmark:
             return []
         found: dict[int, dict] = {}
         portion = max(64, PORTION // STEP // len(self.ids)) * STEP
-        overlap = 2 * STEP  # one passage
+        overlap = 2 * STEP + 2 * max(map(len, self.words)) + 2 * STEP  # a passage and all that is checked around it
         for first in range(0, len(words), portion):
             self._search(words[first : first + portion + overlap], first, found)
         return list(found.values())

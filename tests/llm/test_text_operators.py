@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from churnscope.llm import language_model
+from churnscope.llm import decontamination, language_model
 from churnscope.llm.attention import AttentionModel
-from churnscope.llm.decontamination import common_subsequence, leaks, learn_benchmark
+from churnscope.llm.decontamination import Benchmark, common_subsequence, item_words, leaks, learn_benchmark
 from churnscope.llm.language_id import identify, learn_languages
 from churnscope.llm.language_model import score_texts
 from churnscope.llm.near_duplicates import near_duplicate_groups
@@ -196,6 +196,16 @@ def test_copies_are_found_however_large_the_benchmark(spark, n_items):
     assert found.count() == n_items
 
 
+def test_long_items_are_found_anywhere_in_very_long_texts(monkeypatch):
+    monkeypatch.setattr(decontamination, "PORTION", 1)  # 2,048 words at once
+    rng = random.Random(6)
+    item = " ".join(f"{rng.choice(WORDS)}{i}" for i in range(400))
+    known = Benchmark([(1, item_words(item))])
+    known.place(np.eye(len(known.terms)))
+    for start in range(1600, 2200, 50):
+        assert [x["share"] for x in known.leaks("other " * start + item + " other" * 900)] == [1.0]
+
+
 def test_common_subsequence_matches_the_usual_table():
     rng = random.Random(3)
     for _ in range(50):
