@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from churnscope.llm.storage import ship_task_code
 
 STEP = 32  # words; a passage is two steps long and begins at every step
+KEPT = 0.3  # least part of an item's TF-IDF weight left in a reworded copy
 PORTION = 1 << 22  # similarities of words and items held at once
 VERBATIM, REWORDED, ANSWER = 0.8, 0.6, 0.8  # least share of the item's, and of its answer's, words found in order
 ANSWER_WORDS = 8
@@ -64,7 +64,7 @@ class Benchmark:
         """Take the words' places in the latent space and set from them what a passage must hold of each item.
 
         That is what the best passage holds of a copy where it is cut worst, times
-        the part left by a rewording that keeps only the item's lightest words.
+        the part of its weight that a rewording must keep: common words alone are no copy.
         """
         for i, words in enumerate(self.words):
             own = self.term_ids(words)
@@ -75,8 +75,7 @@ class Benchmark:
             for start in range(STEP):
                 steps = np.add.reduceat(np.pad(parts, (start, 0)), range(0, start + len(own), STEP))
                 held.append((steps + np.append(steps[1:], 0)).max())
-            kept = len(own) if len(own) <= ANSWER_WORDS else ceil(REWORDED * len(own))
-            self.least[i] = min(held) * np.sort(parts)[:kept].sum() * 0.999  # for rounding
+            self.least[i] = min(held) * KEPT
 
     def leaks(self, text: str | None) -> list[dict]:
         """Items found in a text, with the share of their words found and the word where the passage begins."""
