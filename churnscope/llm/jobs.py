@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnscope.llm.decontamination import leaks, learn_benchmark
 from churnscope.llm.language_id import identify, learn_languages
 from churnscope.llm.language_model import score_texts
+from churnscope.llm.mixing import cycled_weights, mix_sources, words_taken
 from churnscope.llm.near_duplicates import near_duplicate_groups
 from churnscope.llm.packing import pack_documents
 from churnscope.llm.similar_vectors import similar_vector_groups
@@ -81,3 +82,10 @@ def language_model_scores_job(spark: SparkSession, warehouse_dir: str) -> DataFr
     """Log probability of each document; a tenth of the documents is held out from learning."""
     docs = Warehouse(spark, warehouse_dir).table("documents")
     return score_texts(docs, in_fold("doc_id", 10, 0), default_tokenizer())
+
+
+def source_mix_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes from each document; sources weigh 5, 2 and 1 in turn."""
+    docs = Warehouse(spark, warehouse_dir).table("documents")
+    mix = mix_sources(docs, cycled_weights(docs, [5, 2, 1]))
+    return mix.select("doc_id", "size", "source_size", "target", words_taken(F.col("uses")).alias("taken"))
