@@ -53,6 +53,11 @@ def clean_text(col: Column | str) -> Column:
     return F.lower(F.trim(col))
 
 
+def strip_space(col: Column | str) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def round_half_up(col: Column, scale: int = 0) -> Column:
     """Round half away from zero (SQL ROUND semantics)."""
     return F.round(col, scale)

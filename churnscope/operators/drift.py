@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.columns import ts
 from churnscope.operators.ranking import attach_row, exact_percentiles, running_totals
 from churnscope.schemas import DRIFT_FEATURES
+from churnscope.sources.tables import stored
 
 DECILES = [float(q) for q in np.linspace(0, 1, 11)]
 SHARE_FLOOR = 1e-4
@@ -32,10 +33,8 @@ def drift_populations(training: DataFrame, health: DataFrame, features: list[str
         return df.select("account_id", F.inline(pairs)).select(F.lit(side).alias("side"), "account_id", "feature", "value")
 
     both = longify(training, "baseline").unionByName(longify(current, "current"))
-    # every statistic reads this table several times; keep it instead of
-    # re-deriving both marts from the raw tables for each pass (recomputed
-    # from lineage if an executor holding it is lost)
-    return both.where(F.col("value").isNotNull() & ~F.isnan("value")).persist()
+    # every statistic reads this table several times
+    return stored(both.where(F.col("value").isNotNull() & ~F.isnan("value")), "drift-populations")
 
 
 def _cuts_from_quantiles(qs) -> F.Column:

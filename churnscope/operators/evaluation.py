@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnscope.operators.ranking import attach_row, running_totals
 
@@ -74,6 +75,44 @@ def model_report(scored: DataFrame, ks_at: tuple[int, int] = (50, 100)) -> DataF
     )
 
 
+def grouped_model_reports(scored: DataFrame, by: list[str], ks_at: tuple[int, ...] = (50, 100)) -> DataFrame:
+    """The metrics of ``model_report`` for every group of rows, all in one pass.
+
+    One set of running totals in (group, score) order serves every group: a
+    group's own totals are what has been added since its first row. So there is
+    no job per group, and a group may be larger than a task.
+    """
+    hit = F.when(F.col("label") == 1, 1).otherwise(0).cast("bigint")
+    per_score = scored.groupBy(*by, "score").agg(
+        F.sum(hit).alias("pos"), F.sum(1 - hit).alias("neg"), F.sum(F.pow(F.col("score") - F.col("label"), 2)).alias("squares")
+    )
+    totals = running_totals(per_score, [*[F.col(c) for c in by], F.col("score").desc()], {"all_pos": F.col("pos"), "all_neg": F.col("neg")})
+    groups = totals.groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("squares").alias("squares"),
+        F.min(F.col("all_pos") - F.col("pos")).alias("pos_before"), F.min(F.col("all_neg") - F.col("neg")).alias("neg_before"),
+    )
+    same = lambda left, right: [left[c].eqNullSafe(right[c]) for c in by]
+    curve = totals.drop("squares").join(groups.withColumnsRenamed({c: f"_{c}" for c in by}), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+    cum_pos, cum_neg = F.col("all_pos") - F.col("pos_before"), F.col("all_neg") - F.col("neg_before")
+    pos, neg, P, N = (F.col(c).cast("double") for c in ("pos", "neg", "P", "N"))
+    both = (F.first("P") > 0) & (F.first("N") > 0)
+    metrics = curve.groupBy(*by).agg(
+        (F.first("P") + F.first("N")).alias("n"),
+        (F.first(P) / (F.first("P") + F.first("N"))).alias("base_rate"),
+        F.when(both, F.try_divide(F.sum(pos * (N - cum_neg + 0.5 * neg)), F.first(P) * F.first(N))).alias("roc_auc"),
+        F.when(both, F.sum(F.try_divide(pos, P) * cum_pos / (cum_pos + cum_neg))).alias("pr_auc"),
+        (F.first("squares") / (F.first("P") + F.first("N"))).alias("brier"),
+        F.max(F.abs(cum_pos / F.greatest(P, F.lit(1.0)) - cum_neg / F.greatest(N, F.lit(1.0)))).alias("ks"),
+    )
+    if not ks_at:
+        return metrics
+    best_first = Window.partitionBy(*by).orderBy(F.desc("score"), "id")
+    top = scored.select(*by, "label", F.row_number().over(best_first).alias("place")).where(F.col("place") <= max(ks_at))
+    hits = top.groupBy(*by).agg(*[F.count_if((F.col("label") == 1) & (F.col("place") <= k)).alias(f"hits_{k}") for k in ks_at])
+    precision = [F.when(F.col("n") >= k, F.col(f"hits_{k}") / k).otherwise(0.0).alias(f"precision_at_{k}") for k in ks_at]
+    return metrics.join(hits, same(metrics, hits)).select(*[metrics[c] for c in by], *metrics.columns[len(by):], *precision)
+
+
 def confusion_at_k(scored: DataFrame, k: int = 50) -> DataFrame:
     """Top min(k, n) scores (ties by id) as predicted churners: counts and rates."""
     top = scored.orderBy(F.col("score").desc(), F.col("id").asc()).limit(max(k, 0)).select(

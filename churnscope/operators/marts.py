@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnscope.functions.columns import clean_text, days_between, seconds_between, ts
+from churnscope.functions.columns import clean_text, days_between, seconds_between, strip_space, ts
+from churnscope.operators.ranking import as_of_join
 from churnscope.operators.staging import (
     distinct_account_ids,
     stage_accounts,
@@ -80,12 +81,13 @@ def dim_plan(spark, prices: dict[str, int] | None = None) -> DataFrame:
 
 
 def dim_industry(accounts: DataFrame) -> DataFrame:
-    """Distinct industries: id = trimmed lower-case text; name = its most used trimmed spelling."""
+    """Distinct industries: id = lower-case text without white space around it; name = its most used spelling."""
     spelled = (
         accounts.select("account_id", "industry")
         .distinct()
-        .where(F.col("industry").isNotNull() & (F.trim("industry") != ""))
-        .select(clean_text("industry").alias("industry_id"), F.trim("industry").alias("spelling"))
+        .select(strip_space("industry").alias("spelling"))
+        .where(F.col("spelling") != "")
+        .withColumn("industry_id", F.lower("spelling"))
     )
     counted = spelled.groupBy("industry_id", "spelling").count()
     best = counted.groupBy("industry_id").agg(
@@ -208,6 +210,95 @@ def subscription_as_of(history: DataFrame, at: str = REPORT_DATE) -> DataFrame:
     )
 
 
+def versions_in_force(history: DataFrame) -> DataFrame:
+    """Stretches of time with the one version in force: ``account_id, since, until, subscription_id``.
+
+    Where versions overlap, the one with the latest valid_from counts, then the
+    largest id; when it ends first, an earlier one still open counts again. So an
+    account's stretches never overlap. Versions are read in order of their start;
+    only those that can come back later are remembered.
+    """
+    columns = ["account_id", "subscription_id", "since", "until"]
+
+    def stretches(batches):
+        # tasks import nothing of this package
+        import pyarrow
+
+        account, now, open_versions = None, None, []
+
+        def advance(limit):
+            """Stretches from ``now`` to ``limit``; the newest open version comes last in the list."""
+            nonlocal now
+            while open_versions and (limit is None or now < limit):
+                version, until = open_versions[-1]
+                stop = until if limit is None else min(until, limit)
+                if stop > now:
+                    yield account, version, now, stop
+                    now = stop
+                if until <= now:
+                    open_versions.pop()
+
+        for batch in batches:
+            found = []
+            for of_account, version, since, until in zip(*(c.to_pylist() for c in batch.columns)):
+                if of_account != account:
+                    found += advance(None)
+                    account, open_versions = of_account, []
+                else:
+                    found += advance(since)
+                now = since
+                if until > since:
+                    while open_versions and open_versions[-1][1] <= until:
+                        open_versions.pop()  # ends before the new one does
+                    open_versions.append((version, until))
+            if found:
+                yield pyarrow.RecordBatch.from_pylist([dict(zip(columns, f)) for f in found])
+        found = list(advance(None))
+        if found:
+            yield pyarrow.RecordBatch.from_pylist([dict(zip(columns, f)) for f in found])
+
+    ordered = history.where("account_id IS NOT NULL AND valid_from IS NOT NULL").repartition("account_id").sortWithinPartitions(
+        "account_id", "valid_from", "subscription_id"
+    ).select("account_id", "subscription_id", F.unix_micros("valid_from").alias("since"), F.unix_micros("valid_to_eff").alias("until"))
+    found = ordered.mapInArrow(stretches, ordered.schema)
+    return found.select("account_id", "subscription_id", F.timestamp_micros("since").alias("since"), F.timestamp_micros("until").alias("until"))
+
+
+def match_invoices(subscriptions: DataFrame, invoices: DataFrame, report_date: str = REPORT_DATE) -> DataFrame:
+    """Every invoice issued before T with the version in force when it was issued, NULL where none was."""
+    issued = invoices.where(F.col("issued_ts") < ts(report_date)).drop("created_at").distinct()
+    in_force = versions_in_force(subscription_history(subscriptions))
+    matched = as_of_join(issued, in_force, "account_id", "issued_ts", "since")
+    covered = F.col("issued_ts") < F.col("version.until")
+    return matched.select(*issued.columns, F.when(covered, F.col("version.subscription_id")).alias("subscription_id"))
+
+
+def reconcile_billing(subscriptions: DataFrame, matched: DataFrame, report_date: str = REPORT_DATE) -> DataFrame:
+    """Per subscription version: charges due every 30 days against what was invoiced and paid.
+
+    ``matched`` holds the invoices with their version. A version without an MRR
+    has no amount due; invoices without an amount count as 0.
+    """
+    money = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(22,2)")
+    amount = F.coalesce("amount", F.lit(0)).cast("decimal(12,2)")
+    billed = matched.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
+        F.count(F.lit(1)).alias("invoices"), money(amount).alias("invoiced"), money(F.when(clean_text("status") == "paid", amount)).alias("paid")
+    )
+    end = F.least("valid_to_eff", ts(report_date))
+    step = 30 * 86_400 * 1_000_000  # microseconds
+    charges = F.greatest(F.ceil((F.unix_micros(end) - F.unix_micros("valid_from")) / step), F.lit(0)).cast("int")
+    zero = F.lit(0).cast("decimal(22,2)")
+    return (
+        subscription_history(subscriptions).withColumn("due_charges", charges).join(billed, "subscription_id", "left")
+        .withColumn("due", (F.col("due_charges") * F.col("mrr")).cast("decimal(22,2)"))
+        .select(
+            "subscription_id", "account_id", "due_charges", "due", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+            F.coalesce("invoiced", zero).alias("invoiced"), F.coalesce("paid", zero).alias("paid"),
+            (F.col("due") - F.coalesce("invoiced", zero)).cast("decimal(23,2)").alias("gap"),
+        )
+    )
+
+
 def billing_schedule(subscriptions: DataFrame, report_date: str = REPORT_DATE) -> DataFrame:
     """Expected charges: one of ``mrr`` every 30 days from valid_from, before the end and before T."""
     t = ts(report_date)
@@ -450,9 +541,10 @@ def training_set(
     cut = t - F.make_interval(days=F.lit(horizon_days))
     labels = churn_labels(accounts, report_date, horizon_days)
 
-    ev = stage_events(
-        events.where((F.col("event_ts") > cut - F.expr("interval 30 days")) & (F.col("event_ts") <= cut))
-    )
+    today = F.date_trunc("day", cut)
+    ev = stage_events(events.where(
+        (F.col("event_ts") >= today - F.expr("interval 29 days")) & (F.col("event_ts") < today + F.expr("interval 1 day"))
+    ))
     ev_agg = ev.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("events_30d"),
         F.count_distinct("user_id").alias("dau_30d_distinct"),
@@ -479,7 +571,6 @@ def training_set(
         .join(inv_agg, "account_id", "left")
         .join(tk_agg, "account_id", "left")
     )
-    has_version = F.col("v").isNotNull()
     zero = F.lit(0).cast("bigint")
 
     def count(name: str):
@@ -490,8 +581,8 @@ def training_set(
         "industry",
         "country",
         F.col("acquisition_ch").alias("acquisition_channel"),
-        F.when(has_version, F.col("v.plan")).otherwise(F.lit("starter")).alias("current_plan"),
-        F.when(has_version, F.col("v.seats")).otherwise(F.lit(1)).cast("int").alias("current_seats"),
+        F.coalesce("v.plan", F.lit("starter")).alias("current_plan"),
+        F.coalesce("v.seats", F.lit(1)).cast("int").alias("current_seats"),
         F.coalesce(F.col("v.mrr"), F.lit(0).cast("decimal(12,2)")).cast("decimal(12,2)").alias("mrr"),
         (seconds_between(F.col("signup_ts"), cut) / (30 * SECONDS_PER_DAY)).alias("tenure_months"),
         (seconds_between(F.col("signup_ts"), cut) / SECONDS_PER_DAY).alias("days_since_signup"),

@@ -180,7 +180,8 @@ def error_budget(
         "requests",
         "errors",
         "error_share",
-        (F.lit(1.0) - F.col("error_share") / F.lit(1.0 - slo) + F.lit(0.0)).alias("budget_left"),
+        # rounded, so that a budget used up exactly reads 0
+        F.round(F.lit(1.0) - F.col("error_share") / F.lit(1.0 - slo), 12).alias("budget_left"),
         (F.lit(1.0) - F.col("error_share")).alias("uptime"),
     )
 

@@ -51,7 +51,8 @@ def parse_drivers(col: str = "top_drivers"):
     pass for a list, and text after the list makes the whole invalid.
     """
     wrapped = F.concat(F.lit('{"drivers":'), F.col(col), F.lit("}"))
-    return F.from_json(wrapped, T.StructType([T.StructField("drivers", DRIVER_LIST)]), {"mode": "PERMISSIVE"})["drivers"]
+    parsed = F.from_json(wrapped, T.StructType([T.StructField("drivers", DRIVER_LIST)]), {"mode": "PERMISSIVE"})["drivers"]
+    return F.when(F.size(F.json_object_keys(wrapped)) == 1, parsed)  # text after the list could add fields
 
 
 def account_risk(health: DataFrame, predictions: DataFrame, now: str = "2026-06-01 00:00:00") -> DataFrame:

@@ -56,9 +56,10 @@ def _exprs(check: Check, df: DataFrame) -> tuple[Column, Column, Column]:
     if kind == "column_exists":
         present = col in df.columns
         return F.lit(present), F.lit(1 if present else 0).cast("bigint"), rows
-    if col not in df.columns:
-        raise KeyError(f"column {col!r} not in table {check.table!r}")
-    c = F.col(col)
+    missing = {col or a.get("later")} - set(df.columns)
+    if missing:
+        raise KeyError(f"columns {missing} not in table {check.table!r}")
+    c = F.col(col or a["later"])
     if kind == "not_null":
         bad = c.isNull()
         if isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType)):
@@ -83,23 +84,17 @@ def _exprs(check: Check, df: DataFrame) -> tuple[Column, Column, Column]:
         if hi is not None:
             out_of_range = out_of_range | (x > hi)
         bad_expr = x.isNotNull() & out_of_range
-        if a.get("ignore_missing", False):
-            n = F.count(x)
-        else:
-            n = rows
+        measured = F.count(x) if a.get("ignore_missing", False) else rows
         observed = F.count_if(bad_expr)
-        return (1 - observed / F.greatest(n, F.lit(1))) >= mostly, observed, n
+        return (1 - observed / F.greatest(measured, F.lit(1))) >= mostly, observed, rows
     if kind == "pair_order":
-        other = F.col(a["other"])
+        other = F.col(a["earlier"])
         or_equal = a.get("or_equal", True)
         both = c.isNotNull() & other.isNotNull()
         fine = c >= other if or_equal else c > other
-        if a.get("ignore_missing", False):
-            bad, n = both & ~fine, F.count_if(both)
-        else:
-            bad, n = ~both | ~fine, rows
+        bad = both & ~fine if a.get("ignore_missing", False) else ~both | ~fine
         observed = F.count_if(F.coalesce(bad, F.lit(True)))
-        return observed == 0, observed, n
+        return observed == 0, observed, rows
     if kind == "expression":
         pred = a["predicate"]
         pred = F.expr(pred) if isinstance(pred, str) else pred
@@ -209,7 +204,7 @@ RAW_SUITE: list[Check] = [
     Check("subscriptions", "unique", "subscription_id"),
     Check("subscriptions", "not_null", "account_id"),
     Check("subscriptions", "between", "mrr", {"min": 0, "max": 5_000_000}),
-    Check("subscriptions", "pair_order", "valid_to", {"other": "valid_from", "or_equal": True, "ignore_missing": True}),
+    Check("subscriptions", "pair_order", None, {"later": "valid_to", "earlier": "valid_from", "or_equal": True, "ignore_missing": True}),
     Check("invoices", "unique", "invoice_id"),
     Check("invoices", "in_set", "status", {"values": INVOICE_STATUSES}),
     Check("invoices", "between", "amount", {"min": 0, "max": 5_000_000}),

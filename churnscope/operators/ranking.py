@@ -57,6 +57,41 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no",
     return ranked.withColumn(name, F.col(name) - 1)
 
 
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, at: str, since: str, name: str = "version") -> DataFrame:
+    """Add to each fact the last version of its ``key`` that began at or before its own time.
+
+    ``versions`` are ordered by ``since``; at most one may begin at any instant of
+    a key. The version is added as the struct ``name``, NULL where there is none.
+    Facts keep all their columns, also those with a NULL key or time.
+
+    Facts and versions are merged in (key, time) order over all tasks, and each
+    fact takes the version carried forward to it. A task's first facts take the
+    last version of the tasks before. So neither the facts nor the versions of
+    one key have to fit in a task, and no pair of them is ever formed.
+    """
+    no_version = F.lit(None).cast(versions.schema)
+    no_fact = F.lit(None).cast(facts.schema)
+    merged = versions.where(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(since).alias("_at"), F.lit(0).alias("_is_fact"), F.lit(0).cast("bigint").alias("_spread"),
+        no_fact.alias("_fact"), F.struct("*").alias("_version"),
+    ).unionByName(facts.select(
+        F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_is_fact"), F.xxhash64("*").alias("_spread"),
+        F.struct("*").alias("_fact"), no_version.alias("_version"),
+    ))
+    order = [F.col(c) for c in ("_key", "_at", "_is_fact", "_spread")]
+    parted = _partitioned(merged, order, None)
+
+    version = F.when(F.col("_is_fact") == 0, F.struct("_key", "_version"))
+    so_far = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = parted.select(_PART, "_key", "_at", "_is_fact", "_fact", F.last(version, ignorenulls=True).over(so_far).alias("_here"))
+    last = parted.groupBy(_PART).agg(F.max_by(version, F.when(F.col("_is_fact") == 0, F.struct("_key", "_at"))).alias("_last"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    earlier = last.select(_PART, F.last("_last", ignorenulls=True).over(before).alias("_earlier"))
+    found = F.coalesce("_here", "_earlier")
+    of_key = F.when((found["_key"] == F.col("_key")) & F.col("_at").isNotNull(), found["_version"])
+    return carried.where("_is_fact = 1").join(F.broadcast(earlier), _PART).select("_fact.*", of_key.alias(name))
+
+
 def attach_row(base: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame to every row of ``base``.
 

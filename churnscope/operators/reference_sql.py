@@ -305,7 +305,7 @@ WITH c AS (SELECT {T} - INTERVAL 180 DAY AS cut),
 labels AS ({CHURN_LABELS_SQL.strip()}),
 attrs AS (SELECT DISTINCT account_id, industry, country, acquisition_ch, signup_ts FROM accounts),
 ev AS (SELECT DISTINCT event_id, account_id, user_id, event_ts FROM product_events, c
-       WHERE event_ts > cut - INTERVAL 30 DAY AND event_ts <= cut),
+       WHERE CAST(timezone('UTC', event_ts) AS DATE) BETWEEN CAST(timezone('UTC', cut) AS DATE) - 29 AND CAST(timezone('UTC', cut) AS DATE)),
 eva AS (SELECT account_id, COUNT(*) AS n, COUNT(DISTINCT user_id) AS users,
                COUNT(DISTINCT {_d('event_ts')}) AS days FROM ev GROUP BY 1),
 inv AS (SELECT DISTINCT invoice_id, account_id, amount, issued_ts, paid_ts, status FROM invoices, c
@@ -322,8 +322,8 @@ tka AS (SELECT account_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE lower(trim(prio
 ver AS (SELECT account_id, arg_max(history, (valid_from, subscription_id)) AS v FROM history, c
         WHERE valid_from <= cut AND cut < valid_to_eff GROUP BY 1)
 SELECT l.account_id, t.industry, t.country, t.acquisition_ch AS acquisition_channel,
-       CASE WHEN v IS NULL THEN 'starter' ELSE v.plan END AS current_plan,
-       CASE WHEN v IS NULL THEN 1 ELSE v.seats END AS current_seats,
+       COALESCE(v.plan, 'starter') AS current_plan,
+       COALESCE(v.seats, 1) AS current_seats,
        CAST(COALESCE(v.mrr, 0) AS DECIMAL(12,2)) AS mrr,
        (epoch_us(cut) - epoch_us(t.signup_ts)) / 1e6 / (30 * 86400.0) AS tenure_months,
        (epoch_us(cut) - epoch_us(t.signup_ts)) / 1e6 / 86400.0 AS days_since_signup,

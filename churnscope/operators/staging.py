@@ -70,7 +70,10 @@ def stage_events(events: DataFrame) -> DataFrame:
     Repeated deliveries of an event differ only in arrival time, so keeping any
     one of them is exact. The de-duplication shuffles on event_id, which is
     uniformly spread even when one account produces a large share of events.
+    Events that are staged already are returned as they are.
     """
+    if "event_date" in events.columns:
+        return events
     return (
         events.select("event_id", "account_id", "user_id", "event_type", "event_ts")
         .dropDuplicates(["event_id"])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import strip_space
 from churnscope.operators import drift, evaluation, marts, operations, portfolio, quality
 from churnscope.operators.marts import REPORT_DATE
 from churnscope.sources.reports import reported
-from churnscope.sources.tables import RAW_TABLES, Warehouse
+from churnscope.sources.tables import RAW_TABLES, Warehouse, stored
 
 OPS_NOW = "2026-06-01 06:00:00"
 
@@ -95,6 +96,23 @@ def model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(evaluation.model_report(scored_labels(spark, data_dir)), "model-quality")
 
 
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored churn scores against the rule-based health score, over all accounts and per segment."""
+    wh = Warehouse(spark, data_dir)
+    stored_score = wh.predictions.select("account_id", (F.col("churn_risk_score").cast("double") / 100).alias("p"))
+    rows = _training(wh).join(stored_score, "account_id", "left")
+    tidy = lambda column: F.coalesce(F.nullif(F.lower(strip_space(column)), F.lit("")), F.lit("unknown"))
+    segments = {"plan": "current_plan", "industry": "industry", "country": "country", "channel": "acquisition_channel"}
+    groups = [(F.lit("all"), F.lit("all")), *[(F.lit(name), tidy(column)) for name, column in segments.items()]]
+    scores = [("stored", F.coalesce("p", F.lit(0.0))), ("rules", 1 - marts.health_score().cast("double") / 100)]
+    scored = rows.select(
+        F.col("account_id").alias("id"), F.col("is_churned").cast("int").alias("label"),
+        F.explode(F.array(*[F.struct(F.lit(name).alias("model"), score.alias("score")) for name, score in scores])).alias("m"),
+        F.array(*[F.struct(dimension.alias("dimension"), value.alias("value")) for dimension, value in groups]).alias("groups"),
+    ).select("id", "label", "m.*", F.inline("groups"))
+    return evaluation.grouped_model_reports(scored, ["model", "dimension", "value"])
+
+
 def bootstrap_ci_job(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 42) -> DataFrame:
     return evaluation.bootstrap_ci(scored_labels(spark, data_dir), resamples=resamples, seed=seed)
 
@@ -111,8 +129,11 @@ def classification_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- quality
 
 def run_raw_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 raw-table checks; results and pass and fail totals are also written as JSON."""
     wh = Warehouse(spark, data_dir)
-    return reported(quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE), "raw-checks")
+    results = reported(quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE), "raw-checks")
+    reported(quality.suite_totals(results), "raw-check-totals")
+    return results
 
 
 def suite_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +173,9 @@ def freshness_check_job(spark: SparkSession, data_dir: str, now: str = OPS_NOW)
 
 def drift_report_job(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return reported(drift.drift_report(_training(wh), _health(wh), approximate=approximate), "drift")
+    training, health = stored(_training(wh), "training-set"), stored(_health(wh), "account-health")
+    reported(drift.drift_summary(training, health, wh.predictions), "drift-summary")
+    return reported(drift.drift_report(training, health, approximate=approximate), "drift")
 
 
 def drift_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ are written and returned as stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import marts, revenue, staging
 from churnscope.operators.marts import REPORT_DATE, SPINE_START
@@ -139,3 +140,14 @@ def movement_pivot_job(spark: SparkSession, data_dir: str, now: str = REPORT_DAT
 
 def logo_churn_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.logo_churn_rate(mrr_movements_job(spark, data_dir))
+
+
+def reconcile_billing_job(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
+    """What each subscription version should have been charged against what was invoiced and paid.
+
+    Invoices that no version covers are listed in a table of this run.
+    """
+    wh = Warehouse(spark, data_dir)
+    matched = stored(marts.match_invoices(wh.subscriptions, wh.invoices, report_date), "matched-invoices")
+    stored(matched.where(F.col("subscription_id").isNull()), "uncovered-invoices")
+    return marts.reconcile_billing(wh.subscriptions, matched, report_date)

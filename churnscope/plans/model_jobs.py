@@ -14,7 +14,6 @@ import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import to_datetime
@@ -22,8 +21,9 @@ from churnscope.operators import evaluation, explain, features, marts, models, s
 from churnscope.operators.marts import REPORT_DATE
 from churnscope.session import checkpoint_root, run_folder
 from churnscope.sources.predictions import upsert_predictions, write_version
-from churnscope.sources.tables import Warehouse, stored
+from churnscope.sources.tables import Warehouse, read_if_stored, stored
 
+CHAMPION = "churn_model"  # name under which a warehouse records the current champion's folder
 _TRAINED: dict[tuple, dict] = {}
 
 
@@ -134,13 +134,20 @@ def _champion_record(spark: SparkSession, data_dir: str, report_date: str) -> st
     return f"{checkpoint_root(spark)}/churnscope/champions/{name}"
 
 
-def saved_champion(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE, trees: int = 300) -> dict:
-    """The champion saved last for a warehouse, read from storage; trained first if there is none."""
-    record = _champion_record(spark, data_dir, report_date)
-    try:
-        path = spark.read.parquet(record).orderBy(F.desc("saved_at")).first()["path"]
-    except AnalysisException:  # nothing saved yet
-        path = train_churn_model(spark, data_dir, report_date, trees=trees)["path"]
+def saved_champion(
+    spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE, trees: int = 300, published_in: str | None = None
+) -> dict:
+    """The current champion, read from storage; trained first if there is none.
+
+    A refresh records its champion in the warehouse it publishes to (``published_in``,
+    or ``data_dir``), where every process finds it. Without one, the model trained
+    last by jobs that share this session's working folder is taken.
+    """
+    published = [Warehouse(spark, folder).versions.get(CHAMPION) for folder in (published_in, data_dir) if folder]
+    path = next(filter(None, published), None)
+    if path is None:
+        last = read_if_stored(spark, _champion_record(spark, data_dir, report_date))
+        path = last.orderBy(F.desc("saved_at")).first()["path"] if last is not None else train_churn_model(spark, data_dir, report_date, trees=trees)["path"]
     bundle = models.load_bundle(spark, path)
     leaves = None
     if bundle.boosted is not None:

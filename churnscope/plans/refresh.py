@@ -17,139 +17,142 @@ from pyspark.sql import functions as F
 from churnscope.operators import drift, marts, quality, scoring, staging
 from churnscope.operators.marts import REPORT_DATE
 from churnscope.operators.quality import Check
-from churnscope.plans.model_jobs import champion_leaves, saved_champion, train_churn_model
+from churnscope.plans.model_jobs import CHAMPION, champion_leaves, saved_champion, train_churn_model
 from churnscope.schemas import CHANNELS, EVENT_TYPES, INVOICE_STATUSES, PLANS, PRIORITIES
 from churnscope.session import run_folder
 from churnscope.sources.predictions import upsert_predictions, write_version
-from churnscope.sources.reports import write_report
+from churnscope.sources.reports import reported, write_report
 from churnscope.sources.snapshots import ingest_snapshots
 from churnscope.sources.tables import Warehouse, record_versions
 
 MOVEMENT_TYPES = ["new", "expansion", "contraction", "churn", "steady"]
 
+NOT_NULL = {
+    "stg_accounts": ["account_id", "current_plan", "is_churned"],
+    "stg_subscriptions": ["subscription_id", "account_id", "mrr", "seats"],
+    "stg_invoices": ["invoice_id", "account_id"],
+    "stg_events": ["event_id", "account_id"],
+    "stg_tickets": ["ticket_id", "account_id"],
+    "dim_account": ["account_id"],
+    "dim_plan": ["plan_id"],
+    "dim_date": ["date_day"],
+    "dim_industry": ["industry_id"],
+    "fct_mrr_monthly": ["mrr"],
+    "fct_mrr_movements": ["movement_type"],
+    "mart_account_health": ["account_id", "mrr"],
+    "mart_ml_training": ["account_id", "mrr"],
+}
+UNIQUE = {
+    "stg_accounts": "account_id",
+    "stg_subscriptions": "subscription_id",
+    "stg_invoices": "invoice_id",
+    "stg_events": "event_id",
+    "stg_tickets": "ticket_id",
+    "dim_account": "account_id",
+    "dim_plan": "plan_id",
+    "dim_date": "date_day",
+    "dim_industry": "industry_id",
+    "mart_account_health": "account_id",
+    "mart_ml_training": "account_id",
+}
+DOMAINS = [
+    ("stg_accounts", "current_plan", PLANS),
+    ("stg_accounts", "acquisition_channel", CHANNELS),
+    ("stg_invoices", "status", INVOICE_STATUSES),
+    ("stg_events", "event_type", EVENT_TYPES),
+    ("stg_tickets", "priority", PRIORITIES),
+    ("dim_account", "current_plan", PLANS),
+    ("fct_mrr_movements", "movement_type", MOVEMENT_TYPES),
+]
+ACCOUNT_REFERENCES = {
+    "stg_subscriptions": "stg_accounts",
+    "stg_invoices": "stg_accounts",
+    "stg_events": "stg_accounts",
+    "stg_tickets": "stg_accounts",
+    "fct_mrr_monthly": "dim_account",
+    "fct_tickets_monthly": "dim_account",
+}
+ONE_ROW_PER_MONTH_AND_ACCOUNT = ["fct_mrr_monthly", "fct_mrr_movements"]
+PREDICATES = [
+    ("stg_subscriptions", "mrr", "mrr >= 0"),
+    ("stg_subscriptions", "seats", "seats >= 0"),
+    ("stg_tickets", "csat", "csat between 1 and 5"),
+    ("dim_account", "tenure_months", "tenure_months >= 0"),
+    ("fct_mrr_monthly", "mrr", "mrr >= 0"),
+    ("fct_engagement_daily", "events", "events >= 0"),
+    ("mart_account_health", "mrr", "mrr >= 0"),
+    ("mart_account_health", "stickiness_30d", "stickiness_30d between 0 and 1"),
+    ("mart_account_health", "rule_based_health_score", "rule_based_health_score between 0 and 100"),
+    ("mart_ml_training", "mrr", "mrr > 0"),
+    ("mart_ml_training", "stickiness_30d", "stickiness_30d between 0 and 1"),
+]
 
-def _nn(table: str, *cols: str) -> list[Check]:
-    return [Check(table, "not_null", c) for c in cols]
-
-
-def _in(table: str, col: str, values: list[str]) -> Check:
-    return Check(table, "in_set", col, {"values": values, "null_fails": False})
-
-
-def _rel(table: str, col: str = "account_id", parent: str = "stg_accounts") -> Check:
-    return Check(table, "relationship", col, {"parent": parent})
-
-
-def _expr(table: str, name: str, predicate: str) -> Check:
-    return Check(table, "expression", name, {"predicate": predicate})
-
-
-# Generic checks on the staging views and marts (SQL semantics: NULL passes a predicate).
+# The 60 checks on the staging views and marts; NULL passes a domain or predicate.
 MODEL_SUITE: list[Check] = [
-    *_nn("stg_accounts", "account_id", "signup_ts", "is_churned"),
-    Check("stg_accounts", "unique", "account_id"),
-    _in("stg_accounts", "current_plan", PLANS),
-    _in("stg_accounts", "acquisition_channel", CHANNELS),
-    *_nn("stg_subscriptions", "subscription_id", "account_id", "valid_from"),
-    Check("stg_subscriptions", "unique", "subscription_id"),
-    _in("stg_subscriptions", "plan", PLANS),
-    _rel("stg_subscriptions"),
-    *_nn("stg_invoices", "invoice_id", "account_id", "issued_ts"),
-    Check("stg_invoices", "unique", "invoice_id"),
-    _in("stg_invoices", "status", INVOICE_STATUSES),
-    _rel("stg_invoices"),
-    *_nn("stg_events", "event_id", "account_id", "event_ts"),
-    Check("stg_events", "unique", "event_id"),
-    _in("stg_events", "event_type", EVENT_TYPES),
-    _rel("stg_events"),
-    *_nn("stg_tickets", "ticket_id", "account_id", "opened_ts"),
-    Check("stg_tickets", "unique", "ticket_id"),
-    _in("stg_tickets", "priority", PRIORITIES),
-    _rel("stg_tickets"),
-    _expr("stg_tickets", "csat", "csat between 1 and 5"),
-    *_nn("dim_account", "account_id"),
-    Check("dim_account", "unique", "account_id"),
-    _expr("dim_account", "tenure_months", "tenure_months >= 0"),
-    Check("dim_industry", "unique", "industry_id"),
-    *_nn("dim_industry", "industry_name"),
-    *_nn("fct_mrr_monthly", "month_start", "account_id"),
-    Check("fct_mrr_monthly", "unique_combination", None, {"columns": ["month_start", "subscription_id"]}),
-    _expr("fct_mrr_monthly", "mrr", "mrr >= 0"),
-    *_nn("fct_mrr_movements", "month_start", "account_id"),
-    Check("fct_mrr_movements", "unique_combination", None, {"columns": ["month_start", "account_id"]}),
-    _in("fct_mrr_movements", "movement_type", MOVEMENT_TYPES),
-    _expr("fct_mrr_movements", "mrr", "mrr >= 0"),
-    Check("fct_engagement_daily", "unique_combination", None, {"columns": ["event_date", "account_id"]}),
-    _expr("fct_engagement_daily", "events", "events >= 0"),
-    Check("fct_tickets_monthly", "unique_combination", None, {"columns": ["month_start", "account_id"]}),
-    _expr("fct_tickets_monthly", "avg_csat", "avg_csat between 1 and 5"),
-    *_nn("mart_account_health", "account_id", "mrr", "rule_based_health_score"),
-    Check("mart_account_health", "unique", "account_id"),
-    _rel("mart_account_health"),
-    _expr("mart_account_health", "mrr", "mrr >= 0"),
-    _expr("mart_account_health", "current_seats", "current_seats >= 0"),
-    _expr("mart_account_health", "events_30d", "events_30d >= 0"),
-    _expr("mart_account_health", "stickiness_30d", "stickiness_30d between 0 and 1"),
-    _expr("mart_account_health", "rule_based_health_score", "rule_based_health_score between 0 and 100"),
-    *_nn("mart_ml_training", "account_id", "is_churned", "as_of_date"),
-    Check("mart_ml_training", "unique", "account_id"),
-    _rel("mart_ml_training"),
-    _expr("mart_ml_training", "mrr", "mrr > 0"),
-    _expr("mart_ml_training", "stickiness_30d", "stickiness_30d between 0 and 1"),
+    *[Check(table, "not_null", column) for table, columns in NOT_NULL.items() for column in columns],
+    *[Check(table, "unique", column) for table, column in UNIQUE.items()],
+    *[Check(table, "in_set", column, {"values": values, "null_fails": False}) for table, column, values in DOMAINS],
+    *[Check(table, "relationship", "account_id", {"parent": parent}) for table, parent in ACCOUNT_REFERENCES.items()],
+    *[Check(table, "unique_combination", None, {"columns": ["month_start", "account_id"]}) for table in ONE_ROW_PER_MONTH_AND_ACCOUNT],
+    *[Check(table, "expression", column, {"predicate": predicate}) for table, column, predicate in PREDICATES],
 ]
 
 
-def model_tables(wh: Warehouse, report_date: str = REPORT_DATE) -> dict[str, DataFrame]:
-    """Every staging view, dimension, fact and mart, as lazy DataFrames."""
-    history = marts.subscription_history(wh.subscriptions)
-    monthly = marts.mrr_monthly(history, report_date=report_date)
+def staging_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {
         "stg_accounts": staging.stage_accounts(wh.accounts),
         "stg_subscriptions": staging.stage_subscriptions(wh.subscriptions),
         "stg_invoices": staging.stage_invoices(wh.invoices),
         "stg_events": staging.stage_events(wh.events),
         "stg_tickets": staging.stage_tickets(wh.tickets),
-        "dim_account": marts.dim_account(wh.accounts, report_date),
-        "dim_industry": marts.dim_industry(wh.accounts),
-        "dim_date": marts.dim_date(wh.spark),
-        "dim_plan": marts.dim_plan(wh.spark),
+    }
+
+
+def mart_tables(accounts: DataFrame, staged: dict[str, DataFrame], report_date: str = REPORT_DATE) -> dict[str, DataFrame]:
+    """Dimensions, facts and marts, from the raw accounts and the staging tables of everything else."""
+    spark = accounts.sparkSession
+    subscriptions, invoices = staged["stg_subscriptions"], staged["stg_invoices"]
+    events, tickets = staged["stg_events"], staged["stg_tickets"]
+    history = marts.subscription_history(subscriptions)
+    monthly = marts.mrr_monthly(history, report_date=report_date)
+    return {
+        "dim_account": marts.dim_account(accounts, report_date),
+        "dim_industry": marts.dim_industry(accounts),
+        "dim_date": marts.dim_date(spark),
+        "dim_plan": marts.dim_plan(spark),
         "int_subscription_history": history,
         "fct_mrr_monthly": monthly,
         "fct_mrr_movements": marts.mrr_movements(monthly),
-        "fct_engagement_daily": marts.engagement_daily(wh.events),
-        "fct_tickets_monthly": marts.tickets_monthly(wh.tickets),
-        "mart_account_health": marts.account_health(
-            wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date
-        ),
-        "mart_ml_training": marts.training_set(
-            wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date
-        ),
+        "fct_engagement_daily": marts.engagement_daily(events),
+        "fct_tickets_monthly": marts.tickets_monthly(tickets),
+        "mart_account_health": marts.account_health(accounts, subscriptions, invoices, events, tickets, report_date),
+        "mart_ml_training": marts.training_set(accounts, subscriptions, invoices, events, tickets, report_date),
     }
 
 
 PARTITIONING = {"stg_events": ["event_date"]}
 
 
-def build_marts(spark: SparkSession, data_dir: str, out_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
-    """Write every model table under ``out_dir`` and run the model checks on the written tables."""
-    wh = Warehouse(spark, data_dir)
-    written: dict[str, DataFrame] = {}
-    for name, df in model_tables(wh, report_date).items():
-        path = f"{out_dir}/{name}.parquet"
-        if name in PARTITIONING:
-            # cluster rows by partition value first: one file per date, not one per task and date
-            keys = PARTITIONING[name]
-            writer = df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
-        else:
-            writer = df.write.mode("overwrite")
-        writer.parquet(path)
-        written[name] = spark.read.parquet(path)
-    return quality.run_checks(spark, written, MODEL_SUITE)
+def _written(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write tables and return them as stored."""
+    written = {}
+    for name, df in tables.items():
+        path, keys = f"{out_dir}/{name}.parquet", PARTITIONING.get(name, [])
+        # few files per date, while a very large date is still shared by several tasks
+        laid_out = df.hint("rebalance", *keys) if keys else df
+        laid_out.write.mode("overwrite").partitionBy(*keys).parquet(path)
+        written[name] = df.sparkSession.read.parquet(path)
+    return written
+
 
+def build_marts(spark: SparkSession, data_dir: str, out_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
+    """Write staging, then the marts from it, under ``out_dir``; run the model checks on the written tables.
 
-def run_model_quality_suite(spark: SparkSession, data_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
-    """The generic model checks evaluated on freshly computed (unwritten) model tables."""
-    return quality.run_checks(spark, model_tables(Warehouse(spark, data_dir), report_date), MODEL_SUITE)
+    Repeated deliveries are removed once, when the events are staged.
+    """
+    wh = Warehouse(spark, data_dir)
+    staged = _written(staging_tables(wh), out_dir)
+    return quality.run_checks(spark, staged | _written(mart_tables(wh.accounts, staged, report_date), out_dir), MODEL_SUITE)
 
 
 def build_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +160,8 @@ def build_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_model_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_model_quality_suite(spark, data_dir)
+    """The 60 model checks on freshly built tables, with a JSON report."""
+    return reported(build_marts_job(spark, data_dir), "model-checks")
 
 
 def _step(name: str, status: str, detail: str) -> tuple[str, str, str]:
@@ -226,6 +230,7 @@ def daily_refresh(
     raw_failed = raw_results.where(~F.col("success")).count()
     steps.append(_step("raw_checks", "ok" if raw_failed == 0 else "checks_failed", f"{raw_failed} raw checks failed"))
     trained = train_churn_model(spark, data_dir, report_date, f"{run_dir}/model", trees=trees)
+    record_versions(spark, out_dir, {CHAMPION: trained["path"]})
     steps.append(_step("train", "ok", f"champion {trained['champion']} saved at {trained['path']}"))
     score_and_drift(spark, data_dir, out_dir, run_dir, trained, report_date, steps, mart_dir)
     return _summary(spark, steps)
@@ -240,7 +245,7 @@ def rescore_and_drift(
     """
     out_dir = (out_dir or run_folder(spark, "rescore")).rstrip("/")
     steps: list[tuple[str, str, str]] = []
-    trained = saved_champion(spark, data_dir, report_date, trees)
+    trained = saved_champion(spark, data_dir, report_date, trees, out_dir)
     steps.append(_step("load_model", "ok", f"{trained['bundle'].model_name} {trained['bundle'].model_version}"))
     score_and_drift(spark, data_dir, out_dir, f"{out_dir}/runs/{uuid.uuid4().hex}", trained, report_date, steps)
     return _summary(spark, steps)

@@ -40,19 +40,17 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage that every executor can reach, and
-    it is read from the session. Only when nothing is configured (a local test
-    session) is a fresh local folder created and registered.
+    On a cluster this must be shared storage that every executor can reach; a
+    session without it is refused. Only a local session gets a fresh folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="churnscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if not sc_dir:
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -55,10 +55,10 @@ def ingest_events_batch(batch: DataFrame, sink: str) -> None:
         .withColumn("event_date", F.to_date("event_ts"))
     )
     if _sink_has_data(spark, sink):
-        dates = firsts.select("event_date").distinct()
-        stored = spark.read.parquet(sink).join(dates, "event_date", "left_semi").select("event_id")
+        dates = [r["event_date"] for r in firsts.select("event_date").distinct().collect()]  # one per day
+        stored = spark.read.parquet(sink).where(F.col("event_date").isin(dates)).select("event_id")
         firsts = firsts.join(stored, "event_id", "left_anti")
-    firsts.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(sink)
+    firsts.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(sink)
 
 
 def stream_ingest_events(

@@ -27,9 +27,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         # a local test session: use a fresh folder of our own for checkpoints and sinks
-        folder = tempfile.mkdtemp(prefix="churnscope-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnscope-test-"))
     yield session
 
 
