@@ -47,14 +47,16 @@ def score_portfolio(
     )
 
 
-def number_records(records: DataFrame, order_col: str = "_arrival") -> DataFrame:
-    """row_no = 0-based position of each record among its request's records, in arrival order.
+def number_records(records: DataFrame) -> DataFrame:
+    """row_no = 0-based position of each record of a stored table among its request's records.
 
-    The window is per request, and a request carries a bounded batch of records.
+    Records are ordered by file name and place in the file, however Spark deals
+    the files to tasks. The window is per request, and a request carries a
+    bounded batch of records.
     """
-    with_pos = records.withColumn(order_col, F.monotonically_increasing_id())
-    w = Window.partitionBy("request_id").orderBy(order_col)
-    return with_pos.withColumn("row_no", (F.row_number().over(w) - 1).cast("int")).drop(order_col)
+    placed = records.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    w = Window.partitionBy("request_id").orderBy("_place")
+    return placed.withColumn("row_no", (F.row_number().over(w) - 1).cast("int")).drop("_place")
 
 
 def score_records(spark: SparkSession, records: DataFrame, bundle: Bundle, leaves=None, drivers: int = 3) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.plans.model_jobs import champion_leaves, train_churn_model
+from churnscope.operators.operations import latency_from_buckets
+from churnscope.plans.model_jobs import train_churn_model
 from churnscope.session import run_folder
 from churnscope.sources.tables import Warehouse
 from churnscope.streaming import jobs
@@ -36,7 +37,7 @@ def stream_request_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, wh.path("api_requests"), f"{folder}/table", f"{folder}/checkpoint", wh.api_requests.schema
     )
     query.awaitTermination()
-    return jobs.latest_windows(spark, f"{folder}/table")
+    return jobs.windows_so_far(spark, f"{folder}/table", f"{folder}/checkpoint", jobs.metric_counts(), jobs.request_metrics)
 
 
 def stream_latency_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def stream_latency_quantiles_job(spark: SparkSession, data_dir: str) -> DataFram
         spark, wh.path("api_requests"), f"{folder}/table", f"{folder}/checkpoint", wh.api_requests.schema
     )
     query.awaitTermination()
-    return jobs.latest_windows(spark, f"{folder}/table")
+    return jobs.windows_so_far(spark, f"{folder}/table", f"{folder}/checkpoint", jobs.latency_counts(), latency_from_buckets)
 
 
 def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,6 @@ def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/checkpoint",
         wh.scoring_requests.schema,
         trained["bundle"],
-        champion_leaves(trained),
     )
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/scores").select(

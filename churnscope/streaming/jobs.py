@@ -6,16 +6,21 @@ their progress, and can be stopped and restarted at any point:
 * event ingestion appends each event id once, keeping its earliest delivery,
   to a table partitioned by event date;
 * request metrics keep 5-minute windows in watermark-bounded state and emit
-  each window once the watermark has passed it;
-* record scoring is stateless and writes each micro-batch idempotently.
+  each window once, when the watermark has passed it;
+* record scoring numbers the records of each request across batches and writes
+  each micro-batch idempotently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnscope.operators import operations, scoring
+from churnscope.sources.tables import stored
 
 LATENESS = "2 hours"
 
@@ -41,11 +46,12 @@ def _sink_has_data(spark: SparkSession, path: str) -> bool:
 
 
 def ingest_events_batch(batch: DataFrame, sink: str) -> None:
-    """Append the batch's new events: earliest delivery per event id, minus ids already stored.
+    """Add the batch's events to the table, which holds the earliest delivery of each event id.
 
-    Only the sink partitions of the batch's event dates are compared (deliveries
-    of one event share its timestamp), so the check reads a bounded slice of the
-    table. Replaying a batch after a failure appends nothing twice.
+    New events are appended. Where a delivery turns out to be earlier than the
+    stored one, that event's date is written anew. Only the table's folders of
+    the batch's dates are read (deliveries of one event share its timestamp).
+    Replaying a batch after a failure changes nothing.
     """
     spark = batch.sparkSession
     firsts = (
@@ -54,11 +60,23 @@ def ingest_events_batch(batch: DataFrame, sink: str) -> None:
         .select("event_id", "r.*")
         .withColumn("event_date", F.to_date("event_ts"))
     )
-    if _sink_has_data(spark, sink):
-        dates = [r["event_date"] for r in firsts.select("event_date").distinct().collect()]  # one per day
-        stored = spark.read.parquet(sink).where(F.col("event_date").isin(dates)).select("event_id")
-        firsts = firsts.join(stored, "event_id", "left_anti")
-    firsts.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(sink)
+    if not _sink_has_data(spark, sink):
+        _by_date(firsts).mode("append").parquet(sink)
+        return
+    dates = [r["event_date"] for r in firsts.select("event_date").distinct().collect()]  # one per day
+    known = spark.read.parquet(sink).where(F.col("event_date").isin(dates)).select("event_id", F.col("created_at").alias("stored_at"))
+    earlier = stored(firsts.join(known, "event_id").where("created_at < stored_at").drop("stored_at"), "earlier-deliveries")
+    _by_date(firsts.join(known, "event_id", "left_anti")).mode("append").parquet(sink)
+    changed = [r["event_date"] for r in earlier.select("event_date").distinct().collect()]
+    if changed:
+        others = spark.read.parquet(sink).where(F.col("event_date").isin(changed)).join(earlier, "event_id", "left_anti")
+        anew = stored(others.unionByName(earlier), "event-dates")
+        _by_date(anew).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink)
+
+
+def _by_date(events: DataFrame) -> DataFrameWriter:
+    """Few files per date, while a very large date is still shared by several tasks."""
+    return events.hint("rebalance", "event_date").write.partitionBy("event_date")
 
 
 def stream_ingest_events(
@@ -74,72 +92,101 @@ def stream_ingest_events(
     )
 
 
-def request_windows(requests: DataFrame) -> DataFrame:
-    """Watermarked, de-duplicated 5-minute aggregates: counts, errors and latency buckets."""
+def request_windows(requests: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """Watermarked, de-duplicated 5-minute windows with the given counts."""
     unique = requests.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
-    return unique.groupBy(F.window("ts", operations.WINDOW).alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(operations.is_server_error(F.col("status"))).alias("errors"),
-        *operations.bucket_counts(F.col("duration_ms")),
-    ).withColumn("window_start", F.col("w.start")).drop("w")
+    windows = unique.groupBy(F.window("ts", operations.WINDOW).alias("w")).agg(*[count.alias(name) for name, count in counts.items()])
+    return windows.withColumn("window_start", F.col("w.start")).drop("w")
 
 
-def _write_window_updates(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Each micro-batch's changed windows go to their own folder; a replay overwrites itself."""
-    batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+def metric_counts() -> dict[str, Column]:
+    return {"requests": F.count(F.lit(1)), "errors": F.count_if(operations.is_server_error(F.col("status")))}
 
 
-def latest_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest version of every window written by an update-mode window stream."""
-    updates = spark.read.parquet(sink)
-    cols = [c for c in updates.columns if c not in ("batch", "window_start")]
-    latest = updates.groupBy("window_start").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-    return latest.select("window_start", "r.*")
+def latency_counts() -> dict[str, Column]:
+    buckets = operations.bucket_counts(F.col("duration_ms"))
+    return {"requests": F.count(F.lit(1))} | {f"le_{i}": count for i, count in enumerate(buckets)}
+
+
+def request_metrics(windows: DataFrame) -> DataFrame:
+    requests, errors = F.col("requests"), F.col("errors")
+    return windows.select(
+        "window_start", "requests", "errors",
+        (requests / operations.WINDOW_SECONDS).alias("rate"), operations.error_rate_expr(requests, errors).alias("error_rate"),
+    )
 
 
 def _start_window_stream(out: DataFrame, sink: str, checkpoint: str):
-    # update mode: a window is re-emitted while it can still change and is final
-    # once the watermark passes it; its state is then dropped
+    """Append each window to the table once, when the watermark has passed it."""
     return (
-        out.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_window_updates(df, batch_id, sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        out.writeStream.outputMode("append").format("parquet").option("path", sink)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
+def open_windows(spark: SparkSession, checkpoint: str, counts: dict[str, Column]) -> DataFrame:
+    """Counts so far of the windows that can still change, from the stream's saved state."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(checkpoint)
+    named = F.col("value").cast(f"struct<{', '.join(f'{name}: bigint' for name in counts)}>")  # kept in the order of the counts
+    return state.select(F.col("key.window.start").alias("window_start"), named.alias("counts")).select("window_start", "counts.*")
+
+
+def windows_so_far(spark: SparkSession, sink: str, checkpoint: str, counts: dict[str, Column], shown: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All windows of a stream: the closed ones it has written and, as they stand, the open ones."""
+    still_open = shown(open_windows(spark, checkpoint, counts))
+    return spark.read.schema(still_open.schema).parquet(sink).unionByName(still_open)
+
+
 def stream_request_metrics(
     spark: SparkSession, source: str, sink: str, checkpoint: str, schema, max_files: int | None = None
 ):
     """Start the request-metrics stream: rate and error rate per window."""
-    windows = request_windows(read_stream(spark, source, schema, max_files))
-    out = windows.select(
-        "window_start",
-        "requests",
-        "errors",
-        (F.col("requests") / operations.WINDOW_SECONDS).alias("rate"),
-        operations.error_rate_expr(F.col("requests"), F.col("errors")).alias("error_rate"),
-    )
-    return _start_window_stream(out, sink, checkpoint)
+    windows = request_windows(read_stream(spark, source, schema, max_files), metric_counts())
+    return _start_window_stream(request_metrics(windows), sink, checkpoint)
 
 
 def stream_latency_quantiles(
     spark: SparkSession, source: str, sink: str, checkpoint: str, schema, max_files: int | None = None
 ):
     """Start the latency stream: p50/p95/p99 per window from bucket counts."""
-    windows = request_windows(read_stream(spark, source, schema, max_files))
+    windows = request_windows(read_stream(spark, source, schema, max_files), latency_counts())
     return _start_window_stream(operations.latency_from_buckets(windows), sink, checkpoint)
 
 
-def score_batch(batch: DataFrame, batch_id: int, bundle, leaves, scores_sink: str, rejected_sink: str) -> None:
-    """Score one micro-batch; each batch goes to its own folder, so a replay overwrites itself."""
-    spark = batch.sparkSession
-    numbered = scoring.number_records(batch).cache()
-    scored = scoring.score_records(spark, numbered, bundle, leaves).drop("top_drivers")
+def number_arriving_records(records: DataFrame) -> DataFrame:
+    """``row_no`` of each record among all records of its request, also across batches and restarts.
+
+    The stream's state keeps the number of records seen of each request, however
+    late more of them arrive. Records are ordered by file and place in the file;
+    files that arrive later come after those before.
+    """
+    packed = records.select(
+        "request_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"),
+        F.to_json(F.struct(*records.columns)).alias("record"),
+    )
+
+    def number(key, parts, seen):
+        # tasks import nothing of this package
+        import pandas
+
+        arrived = pandas.concat(list(parts)).sort_values(["file", "place"])
+        before = seen.get[0] if seen.exists else 0
+        seen.update((before + len(arrived),))
+        yield pandas.DataFrame({"record": arrived["record"], "row_no": range(before, before + len(arrived))})
+
+    numbered = packed.groupBy("request_id").applyInPandasWithState(
+        number, "record string, row_no int", "records bigint", "append", GroupStateTimeout.NoTimeout
+    )
+    return numbered.select(F.from_json("record", records.schema).alias("record"), "row_no").select("record.*", "row_no")
+
+
+def score_batch(batch: DataFrame, batch_id: int, bundle, scores_sink: str, rejected_sink: str) -> None:
+    """Score one micro-batch of numbered records; each batch goes to its own folder, so a replay overwrites itself."""
+    numbered = stored(batch, "posted-records")
+    scored = scoring.score_records(batch.sparkSession, numbered, bundle).drop("top_drivers")  # nothing is explained
     scored.write.mode("overwrite").parquet(f"{scores_sink}/batch={batch_id}")
     scoring.rejected_records(numbered).write.mode("overwrite").parquet(f"{rejected_sink}/batch={batch_id}")
-    numbered.unpersist()
 
 
 def stream_score_requests(
@@ -150,14 +197,13 @@ def stream_score_requests(
     checkpoint: str,
     schema,
     bundle,
-    leaves=None,
     max_files: int | None = None,
 ):
     """Start the scoring stream: valid records scored, invalid ones quarantined with errors."""
-    records = read_stream(spark, source, schema, max_files)
+    records = number_arriving_records(read_stream(spark, source, schema, max_files))
     return (
         records.writeStream.foreachBatch(
-            lambda df, batch_id: score_batch(df, batch_id, bundle, leaves, scores_sink, rejected_sink)
+            lambda df, batch_id: score_batch(df, batch_id, bundle, scores_sink, rejected_sink)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -24,7 +24,7 @@ def test_request_metrics_stream_restarts_to_batch_result(spark, sf0001):
     ranked.where(F.col("_h") != 0).drop("_h").coalesce(1).write.parquet(f"{src}/b")
     q = jobs.stream_request_metrics(spark, f"{src}/*", f"{base}/sink", f"{base}/ckpt", requests.schema)
     q.awaitTermination()
-    streamed = {r.window_start: (r.requests, r.errors) for r in jobs.latest_windows(spark, f"{base}/sink").collect()}
+    streamed = {r.window_start: (r.requests, r.errors) for r in jobs.windows_so_far(spark, f"{base}/sink", f"{base}/ckpt", jobs.metric_counts(), jobs.request_metrics).collect()}
     batch = {r.window_start: (r.requests, r.errors) for r in operations.error_rate(requests).collect()}
     assert streamed == batch
 
