@@ -15,12 +15,17 @@ from pyspark.sql.window import Window
 from churnscope.operators.ranking import attach_row, running_totals
 
 
-def score_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """One row per distinct score: pos, neg and cumulative cum_pos, cum_neg from the top."""
-    per_score = scored.groupBy(F.col(score).alias("score")).agg(
+def score_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """One row per distinct score: its positive and negative rows."""
+    return scored.groupBy(F.col(score).alias("score")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"),
     )
+
+
+def score_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """One row per distinct score: pos, neg and cumulative cum_pos, cum_neg from the top."""
+    per_score = score_counts(scored, score, label)
     return running_totals(per_score, [F.col("score").desc()], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")})
 
 
@@ -192,57 +197,41 @@ def bootstrap_ci(
     alpha: float = 0.05,
     seed: int = 42,
 ) -> DataFrame:
-    """Percentile bootstrap intervals for ROC-AUC and PR-AUC with exact-size resamples.
-
-    Each resample r draws n row positions uniformly with replacement from a
-    hash of (seed, r, draw); the draws are joined back to the numbered rows, so
-    every resample has exactly n rows and the result depends only on the seed.
-    Resamples with a single class are skipped. Metrics are computed per
-    resample from per-score counts with a window partitioned by resample.
+    """Percentile bootstrap intervals for ROC-AUC and PR-AUC.
+
+    A resample of n rows is fully described by how many of them fall on each
+    score and label, and those numbers follow a multinomial distribution. So each
+    resample is drawn from the counts, not row by row: the work does not grow
+    with n. Scores are probabilities and counted by 0.0001, which bounds the
+    counts at 10,001 per label. The result depends only on the seed; resamples
+    with a single class are skipped.
     """
-    from churnscope.operators.ranking import global_row_number
-    from pyspark.sql.window import Window
-
     spark = scored.sparkSession
-    numbered = global_row_number(scored.select("id", "label", "score"), [F.col("id").asc()], "pos_no")
-    n = scored.count()
+    share = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
+    cells = score_counts(scored.select(F.round(share, 4).alias("score"), "label")).orderBy(F.desc("score")).collect()
     estimate = curve_metrics(score_curve(scored))
-    if n == 0:
+    counts = [[c["pos"] for c in cells], [c["neg"] for c in cells]]
+    if not cells:
         return _bootstrap_rows(spark, estimate, None)
-    # draw i of resample r is id r*n + i of one range: resamples x n rows, no join needed
-    draws = spark.range(resamples * n).select(
-        (F.col("id") / n).cast("bigint").alias("rep"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).alias("pos_no"),
-    )
-    sample = draws.join(numbered, "pos_no")
-    per_score = sample.groupBy("rep", "score").agg(
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col("label") == 1, 0).otherwise(1)).alias("neg"),
-    )
-    w = Window.partitionBy("rep").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("rep")
-    cum = per_score.select(
-        "rep",
-        "pos",
-        "neg",
-        F.sum("pos").over(w).alias("cum_pos"),
-        F.sum("neg").over(w).alias("cum_neg"),
-        F.sum("pos").over(whole).alias("P"),
-        F.sum("neg").over(whole).alias("N"),
-    )
-    per_rep = (
-        cum.where((F.col("P") > 0) & (F.col("N") > 0))
-        .groupBy("rep")
-        .agg(
-            (
-                F.sum(F.col("pos") * (F.col("N") - F.col("cum_neg") + 0.5 * F.col("neg")))
-                / (F.first("P").cast("double") * F.first("N"))
-            ).alias("roc_auc"),
-            F.sum(F.col("pos") / F.col("P") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias(
-                "pr_auc"
-            ),
-        )
-    )
+
+    def draw(batches):
+        # tasks import nothing of this package
+        import numpy
+        import pandas
+
+        held = numpy.array(counts, dtype=float)
+        n = int(held.sum())
+        for batch in batches:
+            found = []
+            for rep in batch["id"]:
+                pos, neg = numpy.random.default_rng([seed, rep]).multinomial(n, held.ravel() / n).reshape(held.shape)
+                if not pos.any() or not neg.any():
+                    continue
+                so_far, below = pos.cumsum() / numpy.maximum((pos + neg).cumsum(), 1), neg.sum() - neg.cumsum()
+                found.append(((pos * (below + neg / 2)).sum() / pos.sum() / neg.sum(), (pos * so_far).sum() / pos.sum()))
+            yield pandas.DataFrame(found, columns=["roc_auc", "pr_auc"], dtype=float)
+
+    per_rep = spark.range(resamples).mapInPandas(draw, "roc_auc double, pr_auc double")
     lo, hi = alpha / 2, 1 - alpha / 2
     bounds = per_rep.agg(
         F.count(F.lit(1)).alias("kept"),

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,18 @@ def test_bootstrap_without_positives_gives_nan(spark):
     df = scored(spark, [0, 0, 0], [0.1, 0.2, 0.3])
     r = {x.metric: x for x in evaluation.bootstrap_ci(df, resamples=20).collect()}
     assert math.isnan(r["roc_auc"].lower) and r["roc_auc"].resamples_kept == 0
+
+
+def test_bootstrap_bounds_agree_with_row_by_row_resampling(spark):
+    rng = np.random.default_rng(4)
+    label = (rng.random(400) < 0.25).astype(int)
+    score = np.round(np.clip(0.3 * label + rng.random(400) * 0.7, 0, 1), 4)
+    aucs = []
+    for _ in range(1500):
+        pick = rng.integers(0, 400, 400)
+        up, down = score[pick][label[pick] == 1], score[pick][label[pick] == 0]
+        aucs.append(((up[:, None] > down) + 0.5 * (up[:, None] == down)).mean())
+    rows = spark.createDataFrame([(i, int(y), float(s)) for i, (y, s) in enumerate(zip(label, score))], "id int, label int, score double")
+    got = {r.metric: r for r in evaluation.bootstrap_ci(rows, resamples=1500).collect()}["roc_auc"]
+    assert abs(got.lower - np.quantile(aucs, 0.025)) < 0.02 and abs(got.upper - np.quantile(aucs, 0.975)) < 0.02
+    assert got.resamples_kept == 1500
