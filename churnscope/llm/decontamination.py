@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql.functions import arrow_udf
 from churnscope.llm.storage import ship_task_code
 
 STEP = 32  # words; a passage is two steps long and begins at every step
-KEPT = 0.3  # least part of an item's TF-IDF weight left in a reworded copy
 PORTION = 1 << 22  # similarities of words and items held at once
 VERBATIM, REWORDED, ANSWER = 0.8, 0.6, 0.8  # least share of the item's, and of its answer's, words found in order
 ANSWER_WORDS = 8
@@ -46,6 +46,13 @@ def common_subsequence(item: list[bytes], words: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
+def _in_one_place(item: list[bytes], words: list[bytes]) -> bool:
+    """Whether a stretch little longer than the item holds enough of it: a copy does, scattered common words do not."""
+    length, step = ceil(1.25 * len(item)), max(1, len(item) // 8)
+    starts = range(0, max(1, len(words) - length + step), step)
+    return any(common_subsequence(item, words[i : i + length]) >= REWORDED * len(item) for i in starts)
+
+
 class Benchmark:
     """What tasks need to know of the benchmark; its size follows the benchmark, never the corpus."""
 
@@ -64,7 +71,8 @@ class Benchmark:
         """Take the words' places in the latent space and set from them what a passage must hold of each item.
 
         That is what the best passage holds of a copy where it is cut worst, times
-        the part of its weight that a rewording must keep: common words alone are no copy.
+        the part left by a rewording that keeps only the item's lightest words: no
+        copy that could pass the word check is left out.
         """
         for i, words in enumerate(self.words):
             own = self.term_ids(words)
@@ -75,7 +83,8 @@ class Benchmark:
             for start in range(STEP):
                 steps = np.add.reduceat(np.pad(parts, (start, 0)), range(0, start + len(own), STEP))
                 held.append((steps + np.append(steps[1:], 0)).max())
-            self.least[i] = min(held) * KEPT
+            kept = len(own) if len(own) <= ANSWER_WORDS else ceil(REWORDED * len(own))
+            self.least[i] = min(held) * np.sort(parts)[:kept].sum() * 0.999  # for rounding
 
     def leaks(self, text: str | None) -> list[dict]:
         """Items found in a text, with the share of their words found and the word where the passage begins."""
@@ -111,7 +120,7 @@ class Benchmark:
             if share < least:
                 continue
             answer = own[-ANSWER_WORDS:]
-            if share < VERBATIM and common_subsequence(answer, near) < ANSWER * len(answer):
+            if share < VERBATIM and not (common_subsequence(answer, near) >= ANSWER * len(answer) and _in_one_place(own, near)):
                 continue
             if share > found.get(item, {"share": 0})["share"]:
                 found[item] = {"item_id": self.ids[item], "share": share, "word": int(offset + begin)}

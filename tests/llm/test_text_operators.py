@@ -186,6 +186,23 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert all(not r.l for r in clean)
 
 
+def test_items_without_their_rarest_words_are_found(spark):
+    rng = random.Random(11)
+    common, rare = [f"common{i}" for i in range(60)], [f"rare{i}" for i in range(4000)]
+    prose = lambda n: [rng.choice(common if rng.random() < 0.65 else rare) for _ in range(n)]
+    items = [prose(rng.randrange(20, 50)) for _ in range(40)]
+    reworded = []
+    for item in items:  # a third is replaced, rare words first; the answer at the end stays
+        body = sorted(range(len(item) - 8), key=lambda i: item[i] in common)[: int(0.35 * len(item))]
+        reworded.append([f"new{rng.randrange(9999)}" if i in body else word for i, word in enumerate(item)])
+    docs = [(i, " ".join(prose(rng.randrange(150)) + text + prose(100))) for i, text in enumerate(reworded)]
+    docs += [(1000 + i, " ".join(prose(600))) for i in range(150)]
+    frame = spark.createDataFrame(docs, "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, x.item_id) for r in frame.select("doc_id", leaks(F.col("text"), learn_benchmark(frame, benchmark)).alias("l")).collect() for x in r.l}
+    assert len(found & {(i, i) for i in range(40)}) >= 36 and not [pair for pair in found if pair[0] != pair[1]]
+
+
 @pytest.mark.parametrize("n_items", [50, 600])
 def test_copies_are_found_however_large_the_benchmark(spark, n_items):
     rng = random.Random(n_items)
@@ -255,7 +272,6 @@ def test_text_scores_match_direct_counts(spark, documents):
 def test_attention_model_learns_from_every_training_text(spark, monkeypatch):
     """Each text is a word of its own, so its embedding shows whether the text was read."""
     monkeypatch.setattr(language_model, "FIRST_ROUND", 600)
-    monkeypatch.setattr(language_model, "MOST_PASSES", 1)
     vocabulary, names = read_vocabulary(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
     end = names.get_vocab_size()
     words = {i: w[1:] for w, i in names.get_vocab().items() if w[0] == "Ġ" and w[1:].isascii() and w[1:].islower() and w[1:].isalpha()}
@@ -282,6 +298,20 @@ def test_text_scores_do_not_depend_on_how_many_word_counts_tasks_hold(spark, doc
     assert scores() == want
 
 
+def test_long_words_keep_their_own_probability(spark):
+    words = ["漢" * n for n in (50, 400, 800)]
+    docs = spark.createDataFrame([(0, "one two three two one"), *enumerate(words, 1)], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") > 0, default_tokenizer()).collect()}
+    assert scores[1] < -261 and scores[2] < 5 * scores[1] and scores[3] < 1.8 * scores[2]
+
+
+def test_an_unlabelled_corpus_keeps_its_documents(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.keep_wanted_languages(spark, docs, "").count() == 2
+    mixed = docs.union(spark.createDataFrame([(3, "some more words here", "en"), (4, "漢字漢字漢字", None)], docs.schema))
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_wanted_languages(spark, mixed, "").collect() if r.doc_id < 4} == {(1, "en"), (3, "en")}
+
+
 def test_pipeline_keeps_clean_documents_and_all_columns(spark, documents, tmp_path):
     rng = random.Random(8)
     item = sentence(rng, 30)
