@@ -132,4 +132,5 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"]
             )
 
-    return arrow_udf(nearest, "struct<lang: string, score: double>")(text)
+    # so marked, it is worked out once per row, however often its fields are used
+    return arrow_udf(nearest, "struct<lang: string, score: double>").asNondeterministic()(text)
