@@ -343,9 +343,14 @@ def account_engagement(
         F.count_distinct("event_date").alias("active_days_30d"),
         F.max("event_ts").alias("last_event_ts"),
     )
+    return with_quiet_accounts(accounts, agg, days)
+
+
+def with_quiet_accounts(accounts: DataFrame, engagement: DataFrame, days: int = 30) -> DataFrame:
+    """Engagement of every account, with stickiness; zeros for those without events."""
     return (
         distinct_account_ids(accounts)
-        .join(agg, "account_id", "left")
+        .join(engagement, "account_id", "left")
         .select(
             "account_id",
             F.coalesce("events_30d", F.lit(0)).cast("bigint").alias("events_30d"),

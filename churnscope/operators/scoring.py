@@ -14,9 +14,8 @@ from churnscope.operators.portfolio import tier_by_rank
 from churnscope.schemas import DRIVER_TYPE
 
 
-def _with_drivers(spark: SparkSession, bundle: Bundle, df: DataFrame, keys: list[str], n: int, leaves) -> DataFrame:
-    """Add ``p`` and ``top_drivers`` (NULL for a logistic bundle)."""
-    scored = bundle.probability(df)
+def _with_drivers(bundle: Bundle, scored: DataFrame, keys: list[str], n: int, leaves) -> DataFrame:
+    """Add ``top_drivers`` (NULL for a logistic bundle) to rows with their probability ``p``."""
     if bundle.boosted is None or leaves is None:
         return scored.withColumn("top_drivers", F.lit(None).cast(DRIVER_TYPE))
     explained = explain.tree_shap(scored, leaves, len(bundle.feature_names), keys + ["p"])
@@ -31,12 +30,14 @@ def score_portfolio(
     leaves=None,
     drivers: int = 5,
 ) -> DataFrame:
-    """Score active accounts: 0-100 score, rank tier, model identity and top drivers."""
+    """Score active accounts: 0-100 score, rank tier, model identity and top drivers.
+
+    Accounts are ranked first, so each is explained once.
+    """
     active = health.where(~F.col("is_churned"))
     encoded = active.select("account_id", feature_array(bundle.spec, active).alias("features"))
-    scored = _with_drivers(spark, bundle, encoded, ["account_id"], drivers, leaves)
-    tiered = tier_by_rank(scored.select("account_id", "p", "top_drivers"))
-    return tiered.select(
+    tiered = tier_by_rank(bundle.probability(encoded).select("account_id", "p", "features"))
+    return _with_drivers(bundle, tiered, ["account_id", "tier"], drivers, leaves).select(
         "account_id",
         F.bround(F.col("p") * 100, 2).cast("decimal(5,2)").alias("churn_risk_score"),
         F.col("tier").alias("churn_risk_tier"),
@@ -67,7 +68,7 @@ def score_records(spark: SparkSession, records: DataFrame, bundle: Bundle, leave
     """
     valid = validate_records(records).where(F.col("valid"))
     encoded = valid.select("request_id", "row_no", "account_id", feature_array(bundle.spec, valid).alias("features"))
-    scored = _with_drivers(spark, bundle, encoded, ["request_id", "row_no", "account_id"], drivers, leaves)
+    scored = _with_drivers(bundle, bundle.probability(encoded), ["request_id", "row_no", "account_id"], drivers, leaves)
     empty = F.array().cast(DRIVER_TYPE)
     return scored.select(
         "request_id",

@@ -68,7 +68,7 @@ def train_churn_model(
     With an ``out_path`` of its own a call always trains; without one it may
     return what this process has trained on the same versions of the tables.
     """
-    versions = tuple(sorted(Warehouse(spark, data_dir).versions.items()))
+    versions = Warehouse(spark, data_dir).state
     key = (spark.sparkContext.applicationId, data_dir, versions, report_date, trees)
     if out_path is None and key in _TRAINED:
         return _TRAINED[key]

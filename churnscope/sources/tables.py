@@ -3,6 +3,8 @@
 A warehouse folder holds one Parquet dataset per table (``<dir>/<name>.parquet``).
 Jobs that replace tables write new versions elsewhere and then record them, all
 in one step, in ``<dir>/table_versions``; from then on readers find the new ones.
+A table may also be stored in parts (hash buckets or days), each in a folder of its
+own, so that a job writes only the parts that change. One job at a time may do so.
 Reads are lazy, so filters and column choices made later reach the scan as
 pushed filters and a pruned read schema.
 """
@@ -12,40 +14,73 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.session import run_folder, use_utc
 
 RAW_TABLES = ["accounts", "subscriptions", "invoices", "product_events", "tickets"]
 
-
 VERSIONS = "table_versions"
+VERSION_COLUMNS = "recorded_at string, table string, path string, part string, mark string, rows bigint"
+
+
+class Part(NamedTuple):
+    """One stored part of a table: its folder, a mark of its content and its number of rows."""
+
+    path: str | None
+    mark: str | None = None
+    rows: int | None = None
+
 
+REMOVED = Part(None)  # recorded for a part that a table no longer has
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def record_versions(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
-    """Make the given table paths current in a warehouse, all of them or none.
+def record_versions(
+    spark: SparkSession, root: str, paths: dict[str, str], parts: dict[str, dict[str, Part]] | None = None
+) -> None:
+    """Make the given table paths, and parts of tables, current in a warehouse: all of them or none.
 
     One small file holds the whole switch. Earlier versions stay where they are,
-    for jobs that still read them.
+    for jobs that still read them. A table's first parts take the place of its
+    whole version; later ones replace only the parts of the same name.
     """
     at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
-    rows = [(at, table, path) for table, path in paths.items()]
-    frame = spark.createDataFrame(rows, "recorded_at string, table string, path string")
+    rows = [(at, table, path, None, None, None) for table, path in paths.items()]
+    for table, changed in (parts or {}).items():
+        rows += [(at, table, part.path, name, part.mark, part.rows) for name, part in changed.items()]
+    frame = spark.createDataFrame(rows, VERSION_COLUMNS)
     frame.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{VERSIONS}")
 
 
+def by_part(df: DataFrame, part: Column) -> DataFrame:
+    """Rows laid out for ``write_parts``: few files per part, a very large part shared by several tasks."""
+    return df.withColumn("part", part).hint("rebalance", "part")
+
+
+def write_parts(root: str, table: str, df: DataFrame) -> str:
+    """Write rows to a new folder, apart by their column ``part``; ``part_path`` finds each. Nothing becomes current yet."""
+    folder = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}/{table}.parquet"
+    df.write.partitionBy("part").parquet(folder)
+    return folder
+
+
+def part_path(folder: str, part: str) -> str:
+    return f"{folder}/part={part}"
+
+
 def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
     """Replace tables of a warehouse: write new versions of all, then make them current together."""
     folder = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
@@ -64,19 +99,49 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     @cached_property
-    def versions(self) -> dict[str, str]:
-        """Paths of the tables that have been replaced, as they were when first asked for."""
-        found = read_if_stored(self.spark, f"{self.root}/{VERSIONS}")
+    def _current(self) -> dict[str, dict[str | None, Part]]:
+        """The parts of every table that has been replaced, as they were when first asked for.
+
+        A table stored whole has one part without a name.
+        """
+        found = read_if_stored(self.spark, f"{self.root}/{VERSIONS}", VERSION_COLUMNS)
         if found is None:
             return {}
-        latest = found.groupBy("table").agg(F.max(F.struct("recorded_at", "path")).alias("last"))
-        return {r["table"]: r["last"]["path"] for r in latest.collect()}  # one row per table
+        latest = found.groupBy("table", "part").agg(F.max(F.struct("recorded_at", "path", "mark", "rows")).alias("last"))
+        records = latest.collect()  # one row per part
+        whole = {r["table"]: r["last"]["recorded_at"] for r in records if r["part"] is None}
+        tables: dict[str, dict[str | None, Part]] = {}
+        for r in records:
+            table, part, last = r["table"], r["part"], r["last"]
+            if part is None or last["recorded_at"] > whole.get(table, ""):
+                tables.setdefault(table, {})[part] = Part(last["path"], last["mark"], last["rows"])
+        for parts in tables.values():
+            if len(parts) > 1:
+                parts.pop(None, None)  # newer parts take the place of the whole version
+        return {table: {name: part for name, part in parts.items() if part.path} for table, parts in tables.items()}
+
+    @property
+    def versions(self) -> dict[str, str]:
+        """Paths of the replaced tables that are stored whole."""
+        return {table: parts[None].path for table, parts in self._current.items() if None in parts}
+
+    @property
+    def state(self) -> tuple[tuple[str, str], ...]:
+        """Names the exact content of all replaced tables; it changes with every replacement."""
+        return tuple(sorted((table, part.path) for table, parts in self._current.items() for part in parts.values()))
+
+    def parts(self, name: str) -> dict[str, Part]:
+        """The parts of a table by name; none when it is stored whole or not at all."""
+        return {part: stored for part, stored in self._current.get(name, {}).items() if part is not None}
 
     def path(self, name: str) -> str:
+        if self.parts(name):
+            raise ValueError(f"{name} is stored in parts and has no single path")
         return self.versions.get(name, f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        parts = self.parts(name)
+        return self.spark.read.parquet(*[p.path for p in parts.values()] if parts else [self.path(name)])
 
     @property
     def accounts(self) -> DataFrame:
