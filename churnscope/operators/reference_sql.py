@@ -520,6 +520,56 @@ SELECT requests, errors, errors / greatest(requests, 1) AS error_share,
 FROM c"""
 
 
+_PAYING = f"""{MONTHLY_CTE},
+paying AS (SELECT month_start, account_id, SUM(COALESCE(mrr, 0)) AS mrr FROM monthly GROUP BY 1, 2 HAVING SUM(COALESCE(mrr, 0)) > 0),
+last AS (SELECT MAX(month_start) AS last_month FROM monthly)"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {_PAYING},
+starts AS (SELECT account_id, MIN(month_start) AS cohort_month, arg_min(mrr, month_start) AS m0 FROM paying GROUP BY 1),
+grid AS (SELECT st.*, s.month_start, COALESCE(p.mrr, 0) AS mrr
+         FROM starts st JOIN spine s ON s.month_start >= st.cohort_month AND s.month_start <= (SELECT last_month FROM last)
+         LEFT JOIN paying p ON p.account_id = st.account_id AND p.month_start = s.month_start)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month_start) AS INTEGER) AS months_since, COUNT(*) AS accounts,
+       COUNT(*) FILTER (WHERE mrr > 0) AS active_accounts, SUM(mrr) AS mrr,
+       COUNT(*) FILTER (WHERE mrr > 0) / COUNT(*) AS logo_retention,
+       CAST(SUM(mrr) AS DOUBLE) / CAST(SUM(m0) AS DOUBLE) AS net_retention,
+       CAST(SUM(LEAST(mrr, m0)) AS DOUBLE) / CAST(SUM(m0) AS DOUBLE) AS gross_retention
+FROM grid GROUP BY 1, 2"""
+
+ANNUAL_RETENTION_SQL = f"""
+WITH {_PAYING},
+months AS (SELECT month_start FROM monthly
+           UNION SELECT CAST(month_start + INTERVAL 1 MONTH AS DATE) FROM monthly WHERE month_start < (SELECT last_month FROM last)),
+earlier AS (SELECT m.month_start, t.mrr AS was, COALESCE(n.mrr, 0) AS is_now
+            FROM months m JOIN paying t ON t.month_start = m.month_start - INTERVAL 12 MONTH
+            LEFT JOIN paying n ON n.month_start = m.month_start AND n.account_id = t.account_id)
+SELECT month_start, 12 * COALESCE((SELECT SUM(mrr) FROM paying p WHERE p.month_start = m.month_start), 0) AS arr,
+       COALESCE((SELECT SUM(was) FROM earlier e WHERE e.month_start = m.month_start), 0) AS starting_mrr,
+       (SELECT CAST(SUM(is_now) AS DOUBLE) / CAST(SUM(was) AS DOUBLE) FROM earlier e WHERE e.month_start = m.month_start) AS nrr,
+       (SELECT CAST(SUM(was) - SUM(GREATEST(was - is_now, 0)) AS DOUBLE) / CAST(SUM(was) AS DOUBLE)
+        FROM earlier e WHERE e.month_start = m.month_start) AS grr
+FROM months m"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+WITH e AS (SELECT {_d('event_ts')} AS day, CAST(date_trunc('month', {_d('event_ts')}) AS DATE) AS month_start, user_id, account_id
+           FROM product_events WHERE event_ts < {T}),
+daily AS (SELECT month_start, day, COUNT(DISTINCT user_id) AS dau FROM e GROUP BY 1, 2),
+means AS (SELECT month_start, SUM(dau) / day(last_day(month_start)) AS avg_dau FROM daily GROUP BY 1),
+months AS (SELECT month_start, COUNT(DISTINCT user_id) AS mau, COUNT(DISTINCT account_id) AS active_accounts FROM e GROUP BY 1)
+SELECT month_start, mau, avg_dau, avg_dau / mau AS stickiness, active_accounts FROM months JOIN means USING (month_start)"""
+
+FEATURE_USAGE_SQL = f"""
+WITH e AS (SELECT *, CAST(date_trunc('month', {_d('event_ts')}) AS DATE) AS month_start FROM product_events WHERE event_ts < {T}),
+valid AS (SELECT *, CASE WHEN json_valid(properties) THEN properties END AS object FROM e),
+used AS (SELECT *, json_extract_string(object, '$.feature') AS feature FROM valid
+         WHERE json_type(object) = 'OBJECT' AND json_type(object, '$.feature') = 'VARCHAR'),
+active AS (SELECT month_start, COUNT(DISTINCT account_id) AS active FROM e GROUP BY 1)
+SELECT month_start, feature, COUNT(DISTINCT event_id) AS uses, COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT account_id) AS accounts, COUNT(DISTINCT account_id) / ANY_VALUE(active) AS adoption
+FROM used JOIN active USING (month_start) GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every ``<NAME>_SQL`` constant above."""
     return {

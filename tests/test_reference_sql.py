@@ -5,10 +5,10 @@ import os
 import pytest
 
 from churnscope.operators.reference_sql import reference_sql
-from churnscope.plans import analytics_jobs, marts_jobs, model_jobs
+from churnscope.plans import analytics_jobs, marts_jobs, model_jobs, retention_jobs
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = [marts_jobs, analytics_jobs, model_jobs]
+MODULES = [marts_jobs, analytics_jobs, model_jobs, retention_jobs]
 
 
 def job_for(name: str):
