@@ -81,13 +81,15 @@ def part_path(folder: str, part: str) -> str:
     return f"{folder}/part={part}"
 
 
-def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
-    """Replace tables of a warehouse: write new versions of all, then make them current together."""
+def write_tables(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], parts: dict[str, dict[str, Part]] | None = None
+) -> None:
+    """Replace tables of a warehouse: write new versions of all, then make them (and any written parts) current together."""
     folder = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
     paths = {name: f"{folder}/{name}.parquet" for name in tables}
     for name, df in tables.items():
         df.write.parquet(paths[name])
-    record_versions(spark, root, paths)
+    record_versions(spark, root, paths, parts)
 
 
 class Warehouse:
