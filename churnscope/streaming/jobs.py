@@ -23,6 +23,7 @@ from churnscope.operators import operations, scoring
 from churnscope.sources.tables import stored
 
 LATENESS = "2 hours"
+REQUEST_GROUPS = 4096
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
@@ -159,10 +160,14 @@ def number_arriving_records(records: DataFrame) -> DataFrame:
 
     The stream's state keeps the number of records seen of each request, however
     late more of them arrive. Records are ordered by file and place in the file;
-    files that arrive later come after those before.
+    files that arrive later come after those before. Requests are counted many at a
+    time, in ``REQUEST_GROUPS`` groups, as each call of a Python function on state
+    costs far more than a record.
     """
+    request = F.coalesce(F.concat(F.lit("="), F.col("request_id").cast("string")), F.lit(""))
     packed = records.select(
-        "request_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"),
+        F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_GROUPS)).alias("requests"), request.alias("request"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"),
         F.to_json(F.struct(*records.columns)).alias("record"),
     )
 
@@ -171,12 +176,15 @@ def number_arriving_records(records: DataFrame) -> DataFrame:
         import pandas
 
         arrived = pandas.concat(list(parts)).sort_values(["file", "place"])
-        before = seen.get[0] if seen.exists else 0
-        seen.update((before + len(arrived),))
-        yield pandas.DataFrame({"record": arrived["record"], "row_no": range(before, before + len(arrived))})
-
-    numbered = packed.groupBy("request_id").applyInPandasWithState(
-        number, "record string, row_no int", "records bigint", "append", GroupStateTimeout.NoTimeout
+        counts = dict(zip(*seen.get)) if seen.exists else {}
+        before = arrived["request"].map(lambda r: counts.get(r, 0))
+        row_no = before + arrived.groupby("request").cumcount().to_numpy()
+        counts.update(zip(arrived["request"], (row_no + 1).tolist()))  # a request's last record has its highest number
+        seen.update((list(counts), list(counts.values())))
+        yield pandas.DataFrame({"record": arrived["record"], "row_no": row_no})
+
+    numbered = packed.groupBy("requests").applyInPandasWithState(
+        number, "record string, row_no int", "requests array<string>, records array<bigint>", "append", GroupStateTimeout.NoTimeout
     )
     return numbered.select(F.from_json("record", records.schema).alias("record"), "row_no").select("record.*", "row_no")
 

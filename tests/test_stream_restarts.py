@@ -54,6 +54,23 @@ def test_records_of_a_request_are_numbered_across_files_and_restarts(spark, sf00
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+def test_requests_are_counted_many_at_a_time(spark, sf0001, folders, monkeypatch):
+    source, sink, checkpoint = folders
+    monkeypatch.setattr(jobs, "REQUEST_GROUPS", 4)
+    records = spark.read.parquet(f"{sf0001}/scoring_requests.parquet")
+    runs = []
+
+    def run():
+        numbered = jobs.number_arriving_records(jobs.read_stream(spark, f"{source}/*", records.schema, 1))
+        runs.append(numbered.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        return runs[-1]
+
+    in_parts(records, source, 2, run)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for q in runs for p in q.recentProgress) == 4
+    got, want = spark.read.parquet(sink), scoring.number_records(records)
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
 def test_an_earlier_delivery_that_arrives_late_replaces_the_stored_one(spark, folders):
     source, sink, checkpoint = folders
     schema = "event_id string, account_id string, user_id string, event_type string, event_ts timestamp, properties string, created_at timestamp"
