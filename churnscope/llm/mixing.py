@@ -110,8 +110,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most_re
     planned = global_row_number(targets.select("*", taken.alias("taken_words"), blocks.alias("blocks"), slots.alias("slots")), [_by_source()], "source_no")
     sources = stored(running_totals(planned, [F.col("source_no")], {"slots_to": F.col("slots")}).withColumn("slots_before", F.col("slots_to") - F.col("slots")), "source-plan")
 
-    starts = facts.select(F.col("source").alias("of"), "line_start").join(
-        sources.select("source", "source_no", "source_size", "target"), F.col("of").eqNullSafe(F.col("source"))).drop("source")
+    # written, so that Spark knows it to be the small side of the join with all documents
+    starts = stored(facts.select(F.col("source").alias("of"), "line_start").join(
+        sources.select("source", "source_no", "source_size", "target"), F.col("of").eqNullSafe(F.col("source"))).drop("source"), "source-starts")
     placed = line.join(starts, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "source_no", "size", "source_size", "target",
         (F.col("stop") - F.col("size") - F.col("line_start")).alias("start"), (F.col("stop") - F.col("line_start")).alias("stop"),
@@ -120,11 +121,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most_re
         "source_no", "start", "stop", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("stop") - 1) / BLOCK_WORDS))).alias("block"))
     begin, end = F.greatest("start", "first_word"), F.least("stop", "stop_word")
     use = F.struct("slot", (begin - F.col("first_word")).alias("offset"), (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
-    uses = pieces.join(_slots(sources), ["source_no", "block"]).where(end > begin).groupBy("source_no", "start").agg(F.sort_array(F.collect_list(use)).alias("uses"))
+    # slots and uses grow with the corpus: they are merged, never sent whole to the driver and every task
+    uses = pieces.join(_slots(sources).hint("merge"), ["source_no", "block"]).where(end > begin).groupBy("source_no", "start").agg(F.sort_array(F.collect_list(use)).alias("uses"))
     # a document with words is known by its place on the line
     where = (placed["source_no"] == uses["source_no"]) & (placed["start"] == uses["start"]) & (placed["size"] > 0)
     nothing = F.array().cast("array<struct<slot: bigint, offset: bigint, first_word: bigint, n_words: bigint>>")
-    return placed.join(uses, where, "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("uses", nothing).alias("uses"))
+    return placed.join(uses.hint("merge"), where, "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("uses", nothing).alias("uses"))
 
 
 def words_taken(uses: Column) -> Column:

@@ -143,3 +143,12 @@ def test_negatives_match_brute_force(spark, monkeypatch):
     got = sorted(map(tuple, hard_negatives(frame, F.col("vec_id") % 10 == 0).collect()))
     assert got == expected_negatives(rows) and len(got) > 500
     assert hard_negatives(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_mix_sends_no_table_of_documents_to_every_task(spark, capsys):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "repeat('word ', int(id % 90)) AS text", "string(id % 2) AS source")
+    mix = mix_sources(docs, cycled_weights(docs, [5, 2]))
+    capsys.readouterr()
+    mix.explain()
+    plan = capsys.readouterr().out
+    assert "BuildLeft" not in plan and plan.count("SortMergeJoin") == 2
