@@ -37,7 +37,7 @@ def score_portfolio(
     active = health.where(~F.col("is_churned"))
     encoded = active.select("account_id", feature_array(bundle.spec, active).alias("features"))
     tiered = tier_by_rank(bundle.probability(encoded).select("account_id", "p", "features"))
-    return _with_drivers(bundle, tiered, ["account_id", "tier"], drivers, leaves).select(
+    return _with_drivers(bundle, explain.dealt_to_all_cores(tiered), ["account_id", "tier"], drivers, leaves).select(
         "account_id",
         F.bround(F.col("p") * 100, 2).cast("decimal(5,2)").alias("churn_risk_score"),
         F.col("tier").alias("churn_risk_tier"),
