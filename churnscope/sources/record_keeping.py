@@ -7,19 +7,29 @@ The versions before stay readable until an operator removes them from
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from io import TextIOWrapper
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import ts
-from churnscope.sources.tables import RAW_TABLES, Part, Warehouse, write_tables
+from churnscope.sources.tables import RAW_TABLES, Part, Warehouse, stored, write_tables
 
 PERSONAL_TABLES = [*RAW_TABLES, "churn_predictions"]
 AUDIT_LOG = "audit_log"
 REDACTED = "[redacted]"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+UNSAFE_IN_FOLDER = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""  # what Spark writes as %XX in the names of partition folders
+RECORDS_PER_TASK = 50_000  # exported records read back by one task
 
 
 class Retention(NamedTuple):
@@ -92,11 +102,74 @@ def account_records(wh: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 def export_account_data(wh: Warehouse, requests: DataFrame, path: str) -> DataFrame:
-    """Write the requested accounts' records as JSON lines, a folder per account; return them as written."""
-    records = account_records(wh, requests).withColumn("account", F.col("account_id")).hint("rebalance", "account")
-    records.write.partitionBy("account").json(path)
+    """Write the requested accounts' records as JSON lines, a folder per account; return them as written.
+
+    Tasks write the accounts' files, list them, and read them back from that list, so
+    the cost of a further account doesn't depend on how many folders there are.
+    ``path`` may be any location that pyarrow reaches. Unfinished files are kept
+    apart from the accounts' folders.
+    """
     columns = ["account_id", "source", "record_id", "record"]
-    return wh.spark.read.schema(", ".join(f"{c} string" for c in columns)).json(path).select(*columns)
+    lines = account_records(wh, requests).select("account_id", F.to_json(F.struct(*columns)).alias("line"))
+    apart = lines.hint("rebalance", "account_id").sortWithinPartitions("account_id")
+    files = stored(apart.mapInArrow(_account_writer(path), "file string, records bigint"), "account-files")
+    total = files.agg(F.sum("records")).first()[0] or 0
+    read = files.select("file").repartition(1 + total // RECORDS_PER_TASK).mapInArrow(_line_reader(path), "line string")
+    return read.select(F.from_json("line", ", ".join(f"{c} string" for c in columns)).alias("r")).select("r.*")
+
+
+def _account_writer(path: str):
+    """A task that writes rows ``(account_id, line)``, sorted by account, to a file per account and lists the files."""
+    unsafe, listed_at_once = UNSAFE_IN_FOLDER, 10_000
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(path)
+        name = f"part-{TaskContext.get().partitionId():05d}.json"  # a task run again replaces its files
+        unfinished = f"{root}/_unfinished/{uuid.uuid4().hex}"
+        store.create_dir(f"{root}/_unfinished", recursive=True)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        files, counts = [], []
+
+        def listed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(counts, pa.int64())], names=["file", "records"])
+
+        for account, records in groupby(rows, itemgetter(0)):
+            count = 0
+            with store.open_output_stream(unfinished, buffer_size=1 << 16) as sink:
+                for count, (_, line) in enumerate(records, 1):
+                    sink.write(f"{line}\n".encode())
+            value = re.sub(unsafe, lambda c: f"%{ord(c[0]):02X}", account) or "__HIVE_DEFAULT_PARTITION__"
+            folder = f"account={value}"
+            store.create_dir(f"{root}/{folder}")
+            store.move(unfinished, f"{root}/{folder}/{name}")
+            files.append(f"{folder}/{name}")
+            counts.append(count)
+            if len(files) == listed_at_once:
+                yield listed()
+                files.clear()
+                counts.clear()
+        yield listed()
+
+    return run
+
+
+def _line_reader(path: str):
+    """A task that reads the lines of listed files, some thousand at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(path)
+
+        def lines() -> Iterator[str]:
+            for batch in batches:
+                for file in batch.column(0).to_pylist():
+                    with store.open_input_stream(f"{root}/{file}") as source:
+                        yield from TextIOWrapper(source, encoding="utf-8", newline="\n")
+
+        found = lines()
+        while some := list(islice(found, 5_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.string())], names=["line"])
+
+    return run
 
 
 def _expired(period: Retention, now: str) -> Column:

@@ -61,6 +61,20 @@ def test_an_export_gives_back_the_stored_rows(spark, root, tmp_path):
     assert [r.account_id for r in alone] == ["gone"]
 
 
+def test_an_export_to_many_folders_is_read_back_without_listing_them(spark, tmp_path):
+    # account names made up for the test, with characters that folder names can't hold as they are
+    names = ["a/b", "Ü n", "x=1%", 'q"[{', "", *(f"account-{n}" for n in range(35))]
+    stored = spark.createDataFrame([(name, f"line one\nline\u2028two\r{n}") for n, name in enumerate(names)], "account_id string, note string")
+    folder, path = str(tmp_path / "warehouse"), str(tmp_path / "export")
+    write_tables(spark, folder, {table: stored for table in PERSONAL_TABLES})
+    found = export_account_data(Warehouse(spark, folder), stored, path)
+    assert len(found.inputFiles()) < len(names)
+    assert {(r.account_id, json.loads(r.record)["note"]) for r in found.collect()} == set(map(tuple, stored.collect()))
+    assert found.count() == len(names) * len(PERSONAL_TABLES)
+    apart = spark.read.json(path).select("account", "account_id").distinct().collect()
+    assert {(r.account or "", r.account_id) for r in apart} == {(name, name) for name in names}
+
+
 def test_retention_stops_before_a_mass_deletion(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     limit = dt.datetime(2025, 2, 28)  # 13 months before the last of March 2026
