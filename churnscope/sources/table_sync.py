@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnscope.functions.columns import ts
 from churnscope.schemas import RAW_TABLE_NAMES
 from churnscope.sources.snapshots import constraint_violations
-from churnscope.sources.tables import REMOVED, Part, Warehouse, by_part, part_path, read_if_stored, record_versions, write_parts
+from churnscope.sources.tables import REMOVED, Part, Warehouse, part_path, read_if_stored, record_versions, write_parts
 
 SLOTS = 2**16  # the finest division of a table; buckets join whole slots
 ROWS_PER_BUCKET = 2_000_000
+TASKS_PER_BUCKET = 8  # at most so many tasks share a bucket, and write a file each
 REPORTED_VIOLATIONS = 20
 
 
@@ -47,6 +49,26 @@ def _bucket_count(rows: int, stored: int | None, rows_per_bucket: int) -> int:
     return stored if stored and wanted / 4 < stored < wanted * 4 else wanted
 
 
+def merge_by_bucket(fresh: DataFrame, before: DataFrame, count: int) -> DataFrame:
+    """One row per key of either table, laid out by ``part``, the name of its bucket among ``count``.
+
+    ``_new``: the row comes from ``fresh``; ``_all_new``: ``before`` lacks its key;
+    ``_first``: the earliest ``created_at`` there. One shuffle brings a key's rows
+    together in the tasks that can write its bucket.
+    """
+    key = fresh.columns[0]
+    known = before.select(key, F.col("created_at").alias("_first"), F.lit(False).alias("_new"))
+    both = fresh.withColumn("_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    part = F.concat((_slot(key) % count).cast("string"), F.lit(f"-of-{count}"))
+    piece = F.floor(_slot(key) / count) % TASKS_PER_BUCKET
+    laid_out = both.withColumn("part", part).withColumn("_piece", piece).repartition("part", "_piece")
+    same_key = Window.partitionBy("part", "_piece", key).orderBy(F.desc("_new"))
+    all_rows = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return laid_out.withColumns({
+        "_place": F.row_number().over(same_key), "_first": F.min("_first").over(all_rows), "_all_new": F.min("_new").over(all_rows),
+    }).where("_place = 1")
+
+
 def _write_changes(
     wh: Warehouse, table: str, snapshot: DataFrame, slots: dict[int, tuple[int, int, int]], now: str, rows_per_bucket: int
 ) -> tuple[dict[str, Part], tuple[int, int, int, int]]:
@@ -77,19 +99,16 @@ def _write_changes(
     bucket = _slot(key) % count
     numbers = [int(n.split("-of-")[0]) for n in changed if n.endswith(f"-of-{count}")]
     fresh = snapshot if len(same) == 0 else snapshot.where(bucket.isin(numbers))
-    known = before.groupBy(F.col(key).alias("_known")).agg(F.min("created_at").alias("_created"))
-    merged = fresh.join(known, F.col(key) == F.col("_known"), "full_outer")
+    merged = merge_by_bucket(fresh, before, count)
     # rows are counted in the tasks that write them, so a task run again counts once
     counts = Observation(f"sync of {table}")
-    in_snapshot, in_table = F.col(key).isNotNull(), F.col("_known").isNotNull()
-    part = F.concat((_slot(F.coalesce(key, "_known")) % count).cast("string"), F.lit(f"-of-{count}"))
-    counted = by_part(merged, part).observe(
+    counted = merged.observe(
         counts,
-        F.count_if(in_snapshot & ~in_table).alias("inserted"),
-        F.count_if(in_snapshot & in_table).alias("updated"),
-        F.count_if(~in_snapshot).alias("deleted"),
+        F.count_if(F.col("_all_new")).alias("inserted"),
+        F.count_if(F.col("_new") & ~F.col("_all_new")).alias("updated"),
+        F.count_if(~F.col("_new")).alias("deleted"),
     )
-    synced = counted.where(in_snapshot).select(*snapshot.columns, F.coalesce("_created", ts(now)).alias("created_at"), "part")
+    synced = counted.where("_new").select(*snapshot.columns, F.coalesce("_first", ts(now)).alias("created_at"), "part")
     folder = write_parts(wh.root, table, synced)
     found = counts.get
     parts = {n: Part(part_path(folder, n), p.mark, p.rows) if p.mark else REMOVED for n, p in changed.items()}

@@ -7,7 +7,7 @@ import pytest
 
 from churnscope.operators.marts import account_engagement, engagement_daily
 from churnscope.plans.engagement_store import ACTIVITY, ENGAGEMENT, stored_engagement, update_engagement
-from churnscope.sources.table_sync import ConstraintError, sync_raw_tables
+from churnscope.sources.table_sync import ConstraintError, merge_by_bucket, sync_raw_tables
 from churnscope.sources.tables import Warehouse, write_tables
 
 ACCOUNTS = "account_id string, company_name string, churned_ts timestamp"
@@ -67,6 +67,18 @@ def test_a_changed_row_rewrites_one_bucket(spark, tmp_path):
     assert len(final.parts("accounts")) > 100 and final.accounts.count() == 1000
 
 
+def test_a_sync_moves_each_row_once_to_write_it(spark, capsys):
+    fresh = spark.createDataFrame([("a", "A", None), ("b", "B", None)], ACCOUNTS)
+    stored = spark.createDataFrame([("b", FIRST), ("b", SECOND), ("c", FIRST), ("c", FIRST)], "account_id string, created_at string")
+    merged = merge_by_bucket(fresh, stored, 4)
+    assert rows(merged.select("account_id", "company_name", "_new", "_all_new", "_first")) == [
+        ("a", "A", True, True, None), ("b", "B", True, False, FIRST), ("c", None, False, False, FIRST)
+    ]
+    capsys.readouterr()
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("tickets", [
     [("t1", "a1", 1), ("t1", "a2", 1)], [("t1", None, 1)], [(None, "a1", 1)], [("t1", "unknown", 1)],
 ])
