@@ -23,7 +23,7 @@ from churnscope.session import run_folder
 from churnscope.sources.predictions import upsert_predictions, write_version
 from churnscope.sources.reports import reported, write_report
 from churnscope.sources.snapshots import ingest_snapshots
-from churnscope.sources.tables import Warehouse, record_versions
+from churnscope.sources.tables import Warehouse, record_versions, stored
 
 MOVEMENT_TYPES = ["new", "expansion", "contraction", "churn", "steady"]
 
@@ -176,23 +176,26 @@ def score_and_drift(
     spark: SparkSession, data_dir: str, out_dir: str, run_dir: str, trained: dict, report_date: str, steps: list,
     mart_dir: str | None = None,
 ) -> None:
-    """Score active accounts, make the upserted predictions current in ``out_dir``, then measure drift."""
+    """Score active accounts, make the upserted predictions current in ``out_dir``, then measure drift.
+
+    Several steps read the marts, the scores and the drift report, so each is worked out once and stored.
+    """
     wh = Warehouse(spark, data_dir)
     if mart_dir:
         health = spark.read.parquet(f"{mart_dir}/mart_account_health.parquet")
         training = spark.read.parquet(f"{mart_dir}/mart_ml_training.parquet")
     else:
-        health = marts.account_health(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
-        training = marts.training_set(wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets, report_date)
+        tables = wh.accounts, wh.subscriptions, wh.invoices, wh.events, wh.tickets
+        health = stored(marts.account_health(*tables, report_date), "account-health")
+        training = stored(marts.training_set(*tables, report_date), "training-rows")
     run_time = dt.datetime.now(dt.timezone.utc).isoformat()
-    scores = scoring.score_portfolio(spark, health, trained["bundle"], run_time, champion_leaves(trained))
+    scores = stored(scoring.score_portfolio(spark, health, trained["bundle"], run_time, champion_leaves(trained)), "scores")
     version = write_version(upsert_predictions(wh.predictions, scores, run_time), f"{out_dir}/churn_predictions")
     record_versions(spark, out_dir, {"churn_predictions": version})
     steps.append(_step("score", "ok", version))
     try:
         predictions = spark.read.parquet(version)
-        report = drift.drift_report(training, health)
-        write_report(report, f"{run_dir}/reports/drift")
+        report = reported(drift.drift_report(training, health), "drift", f"{run_dir}/reports/drift")
         write_report(drift.drift_summary(training, health, predictions), f"{run_dir}/reports/drift_summary")
         drifted = report.where(F.col("psi") >= 0.2).count()
         steps.append(_step("drift", "ok" if drifted == 0 else "drift", f"{drifted} features with psi >= 0.2"))

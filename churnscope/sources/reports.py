@@ -13,8 +13,8 @@ def write_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def reported(df: DataFrame, name: str) -> DataFrame:
-    """Work out a small result once, write it as a JSON report of this run, and return its rows."""
+def reported(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Work out a small result once, write it as a JSON report (of this run, or to ``path``), and return its rows."""
     rows = stored(df, name)
-    write_report(rows, run_folder(df.sparkSession, f"{name}-report"))
+    write_report(rows, path or run_folder(df.sparkSession, f"{name}-report"))
     return rows
