@@ -17,3 +17,13 @@ def test_rescoring_reads_stored_marts_and_scores(spark, sf0001, tmp_path, monkey
     refresh.score_and_drift(spark, sf0001, str(tmp_path), f"{tmp_path}/run", trained, REPORT_DATE, steps)
     assert [name for name, status, _ in steps if status != "error"] == ["score", "drift"]
     assert [read_from_storage(table) for table in seen] == [True] * 3
+
+
+def test_holdout_rows_are_scored_once_per_candidate(spark, sf0001, tmp_path, monkeypatch):
+    evaluate, seen = model_jobs.evaluation.model_report, []
+    monkeypatch.setattr(model_jobs.evaluation, "model_report", lambda scored, **k: seen.append(scored) or evaluate(scored, **k))
+    model_jobs.train_churn_model(spark, sf0001, out_path=f"{tmp_path}/model", trees=2)
+    assert len(seen) == 2
+    for scored in seen:
+        assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString() and scored.columns == ["id", "label", "score"]
+        assert len(scored.inputFiles()) > 0
