@@ -222,17 +222,17 @@ def daily_refresh(
         bad = sum(r["violations"] for r in loads)
         steps.append(_step("ingest", "rejected" if bad else "ok", f"{len(loads)} snapshots, {bad} rows break a constraint"))
     mart_dir = f"{run_dir}/marts"
-    model_results = build_marts(spark, data_dir, mart_dir, report_date)
-    write_report(model_results, f"{run_dir}/reports/model_checks")
+    model_results = reported(build_marts(spark, data_dir, mart_dir, report_date), "model-checks", f"{run_dir}/reports/model_checks")
     failed = model_results.where(~F.col("success")).count()
     steps.append(_step("build_marts", "ok" if failed == 0 else "checks_failed", f"{failed} model checks failed"))
     wh = Warehouse(spark, data_dir)
-    raw_results = quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE)
-    write_report(raw_results, f"{run_dir}/reports/raw_checks")
+    raw_checks = quality.run_checks(spark, quality.raw_tables(wh), quality.RAW_SUITE)
+    raw_results = reported(raw_checks, "raw-checks", f"{run_dir}/reports/raw_checks")
     write_report(quality.suite_totals(raw_results), f"{run_dir}/reports/raw_check_totals")
     raw_failed = raw_results.where(~F.col("success")).count()
     steps.append(_step("raw_checks", "ok" if raw_failed == 0 else "checks_failed", f"{raw_failed} raw checks failed"))
-    trained = train_churn_model(spark, data_dir, report_date, f"{run_dir}/model", trees=trees)
+    training = spark.read.parquet(f"{mart_dir}/mart_ml_training.parquet")
+    trained = train_churn_model(spark, data_dir, report_date, f"{run_dir}/model", trees, training)
     record_versions(spark, out_dir, {CHAMPION: trained["path"]})
     steps.append(_step("train", "ok", f"champion {trained['champion']} saved at {trained['path']}"))
     score_and_drift(spark, data_dir, out_dir, run_dir, trained, report_date, steps, mart_dir)

@@ -1,5 +1,7 @@
 """The composed jobs work out shared tables once and read them back in later steps."""
 
+import pytest
+
 from churnscope.operators.marts import REPORT_DATE
 from churnscope.plans import model_jobs, refresh
 
@@ -27,3 +29,19 @@ def test_holdout_rows_are_scored_once_per_candidate(spark, sf0001, tmp_path, mon
     for scored in seen:
         assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString() and scored.columns == ["id", "label", "score"]
         assert len(scored.inputFiles()) > 0
+
+
+def test_daily_refresh_trains_on_the_mart_it_has_built(spark, sf0001, tmp_path, monkeypatch):
+    class Given(Exception):
+        """Ends the refresh where the training would begin."""
+
+    def train(*_args, **_named):
+        raise Given(*_args[5:])
+
+    monkeypatch.setattr(refresh, "train_churn_model", train)
+    with pytest.raises(Given) as given:
+        refresh.daily_refresh(spark, sf0001, str(tmp_path), trees=2)
+    (training,) = given.value.args
+    assert read_from_storage(training)
+    assert sorted(training.columns) == sorted(spark.read.parquet(*training.inputFiles()).columns)
+    assert all("mart_ml_training" in file for file in training.inputFiles())
